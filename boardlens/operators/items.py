@@ -107,8 +107,9 @@ def merge_into_store(stored: DataFrame, valid: DataFrame) -> DataFrame:
     first-wins fields, that rule needs no join: a stale item can never win.
 
     Besides the store columns the result carries ``_stored`` (the key was
-    stored before) and ``_changed`` (title or push count differ from the
-    stored values, nulls compared as values).
+    stored before), ``_changed`` (title or push count differ from the stored
+    values, nulls compared as values) and ``_touched`` (at least one item
+    carried the key).
     """
     s = stored.select(*KEY, F.lit(1).alias("_stored"), F.col("first_seq").alias("_first"),
                       F.col("last_seq").alias("_last"), *LAST_WINS, *FIRST_WINS)
@@ -117,6 +118,7 @@ def merge_into_store(stored: DataFrame, valid: DataFrame) -> DataFrame:
     first_order = F.struct(1 - F.col("_stored"), F.col("_first"))
     agg = s.unionByName(i).groupBy(*KEY).agg(
         F.max("_stored").alias("_stored"),
+        F.min("_stored").alias("_item_free"),
         F.max_by(F.struct(*LAST_WINS), F.struct("_last", "_stored")).alias("last"),
         F.max_by(F.struct(*LAST_WINS), F.col("_stored")).alias("before"),
         F.min_by(F.struct(*FIRST_WINS), first_order).alias("first"),
@@ -128,7 +130,8 @@ def merge_into_store(stored: DataFrame, valid: DataFrame) -> DataFrame:
     return agg.select("article_id", "last.title", "first.author", "first.created_at", "last.push_count",
                       "first.url", "first.content", "day", "first_seq", "last_seq",
                       (F.col("_stored") == 1).alias("_stored"),
-                      ((F.col("_stored") == 1) & changed).alias("_changed"))
+                      ((F.col("_stored") == 1) & changed).alias("_changed"),
+                      (F.col("_item_free") == 0).alias("_touched"))
 
 
 def store_columns(df: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def test_merge_ignores_stale_versions_and_replays(spark):
     again = {r.article_id: tuple(r) for r in ops.merge_into_store(
         ops.store_columns(ops.merge_into_store(stored, items)), items).collect()}
     assert again["A"][:10] == tuple(a)[:10]
-    assert again["A"][-1] is False
+    assert again["A"][11] is False and again["A"][12] is True
 
 
 def test_upsert_rewrites_only_touched_days(spark, sf01):
