@@ -47,7 +47,7 @@ def _kpi_exprs(selected: Column) -> list[Column]:
     return [total, pos, neg]
 
 
-def _with_pcts(df: DataFrame) -> DataFrame:
+def with_percentages(df: DataFrame) -> DataFrame:
     denom = F.greatest(F.lit(1), F.col("total")).cast("double")
     return df.select(*[c for c in df.columns if c not in KPI_COLUMNS], "total", "positive", "negative",
                      (F.col("positive") / denom * 100).alias("positive_pct"),
@@ -57,7 +57,7 @@ def _with_pcts(df: DataFrame) -> DataFrame:
 def sentiment_kpis(df: DataFrame) -> DataFrame:
     """One row: total, positive, negative and their unrounded percentages of max(1, total)."""
     total, pos, neg = _kpi_exprs(F.lit(True))
-    return _with_pcts(df.agg(total.alias("total"), pos.alias("positive"), neg.alias("negative")))
+    return with_percentages(df.agg(total.alias("total"), pos.alias("positive"), neg.alias("negative")))
 
 
 def count_posts(df: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def keyword_kpis(df: DataFrame, keywords: list[str]) -> DataFrame:
                  F.col(f"p{i}").alias("positive"), F.col(f"n{i}").alias("negative"))
         for i, kw in enumerate(distinct)
     ])).alias("r")
-    return _with_pcts(wide.select(rows).select("r.*"))
+    return with_percentages(wide.select(rows).select("r.*"))
 
 
 def daily_trend(df: DataFrame) -> DataFrame:
