@@ -20,8 +20,8 @@ WS = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x
 BANNER = r"※ (?:發信站|文章網址|編輯):[^\n]*"
 QUOTE_LINE = r"(?:^|\n)>[^\n]*"
 URL = rf"(?:https?://|www\.)[^{WS}]+"
-# Everything but Han U+4E00..U+9FA5, ASCII letters and digits, and whitespace.
-NON_TEXT_CHAR = rf"[^\x{{4e00}}-\x{{9fa5}}a-zA-Z0-9{WS}]"
+# Runs of everything but Han U+4E00..U+9FA5, ASCII letters and digits, and whitespace.
+NON_TEXT_CHAR = rf"[^\x{{4e00}}-\x{{9fa5}}a-zA-Z0-9{WS}]+"
 EDGE_WS = rf"^[{WS}]+|[{WS}]+\z"
 NON_BLANK = rf"[^{WS}]"
 
@@ -42,16 +42,28 @@ def _is_separator(line: Column) -> Column:
 
 
 def strip_signature(c: Column) -> Column:
-    """Cut the text at the lowest '--' separator near the end that has non-blank text below it."""
+    """Cut the text at the lowest '--' separator near the end that has non-blank text below it.
+
+    Only the last lines can hold the separator, so the fold runs over that
+    tail alone, from the bottom up, carrying whether text was seen below.
+    Nothing inside the fold refers back to the whole text, which keeps the
+    cost linear in the text's length.
+    """
     lines = F.split(c, "\n", -1)
     n = F.size(lines)
-    last_text = F.array_max(F.transform(lines, lambda x, i: F.when(x.rlike(NON_BLANK), i).otherwise(F.lit(-1))))
-    lowest = F.greatest(F.lit(0), n - SIGNATURE_WINDOW)
-    cut = F.array_max(F.transform(
-        lines,
-        lambda x, i: F.when((i > lowest) & (i < last_text) & _is_separator(x), i).otherwise(F.lit(-1)),
-    ))
-    return F.when(cut >= 1, F.array_join(F.slice(lines, 1, cut), "\n")).otherwise(c)
+    k = F.least(n, F.lit(SIGNATURE_WINDOW))
+    tail = F.reverse(F.slice(lines, -k, k))
+    # Tail position j (0 = its first line) is line n - k + j; every j >= 1 is a candidate.
+    zero = F.struct((k - 1).alias("j"), F.lit(False).alias("seen"), F.lit(-1).alias("found"))
+
+    def step(acc, line):
+        hit = (acc["found"] < 0) & acc["seen"] & (acc["j"] >= 1) & _is_separator(line)
+        return F.struct((acc["j"] - 1).alias("j"), (acc["seen"] | line.rlike(NON_BLANK)).alias("seen"),
+                        F.when(hit, acc["j"]).otherwise(acc["found"]).alias("found"))
+
+    found = F.aggregate(tail, zero, step)["found"]
+    cut = n - k + found
+    return F.when(found >= 1, F.array_join(F.slice(lines, 1, cut), "\n")).otherwise(c)
 
 
 def strip_banners(c: Column) -> Column:

@@ -96,7 +96,10 @@ def pages_in_scope(frontier: DataFrame) -> DataFrame:
     """Pages each crawl's walk visits, with their depth from the newest page."""
     spark = frontier.sparkSession
     view = f"frontier_{uuid.uuid4().hex[:12]}"
-    frontier.select("crawl_id", "page_id", "page_seq", "page_url", "follow", "prev_url").createOrReplaceTempView(view)
+    # Written first: every recursion level reads it, and must not re-parse the pages.
+    links = stage(spark, frontier.select("crawl_id", "page_id", "page_seq", "page_url", "follow", "prev_url"),
+                  "frontier")
+    links.createOrReplaceTempView(view)
     query = f"""
 WITH RECURSIVE walk (crawl_id, page_id, page_url, follow, prev_url, depth, seen) AS (
   SELECT crawl_id, page_id, page_url, follow, prev_url, 0, array(page_id) FROM {view} WHERE page_seq = 0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from boardlens.functions.text import is_all_digits
 from boardlens.operators.crawl import bounded_broadcast
+from boardlens.sources.store import stage
 
 # Stop lists up to this size are inlined into the plan as an array literal.
 INLINE_STOPWORDS = 10_000
@@ -126,8 +127,15 @@ def dunning_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
 
 
 def collocations(rows: DataFrame, stop: StopWords, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
-    """Final word-cloud frequencies: words and promoted two-word terms with ``n > 0``."""
-    counts = term_counts(rows, stop)
+    """Final word-cloud frequencies: words and promoted two-word terms with ``n > 0``.
+
+    The selected tokens and their counts feed several branches (totals, word
+    groups, pairs), so each is written once and read back rather than
+    recomputed from the posts.
+    """
+    spark = rows.sparkSession
+    rows = stage(spark, rows.select("tokens"), "tokens")
+    counts = stage(spark, term_counts(rows, stop), "term-counts")
     groups = term_groups(counts)
     unigrams = commonest(groups, ["group"])
     # lower-case form of every word -> its group's standard spelling and count
@@ -196,7 +204,7 @@ def approx_top_terms(rows: DataFrame, stop: StopWords, k: int = 80, counters: in
     """
     terms = kept_terms(rows, stop)
     partial = terms.mapInPandas(_summaries(counters), "term string, n long")
-    summed = partial.groupBy("term").agg(F.sum("n").alias("n"))
+    summed = stage(rows.sparkSession, partial.groupBy("term").agg(F.sum("n").alias("n")), "summaries")
     cut_row = summed.orderBy(F.col("n").desc()).limit(counters + 1).agg(
         F.count(F.lit(1)).alias("m"), F.min("n").alias("low")).first()
     cut = cut_row["low"] if cut_row["m"] > counters else 0

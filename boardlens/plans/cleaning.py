@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.functions import text
-from boardlens.sources.tables import read_table
+from boardlens.sources.tables import read_table, spread
 
 
 def _per_post(spark: SparkSession, tables_dir: str, expr, name: str) -> DataFrame:
-    store = read_table(spark, tables_dir, "post_store")
+    store = spread(read_table(spark, tables_dir, "post_store"))
     return store.select("article_id", "day", expr(F.col("content")).alias(name))
 
 

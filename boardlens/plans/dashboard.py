@@ -1,8 +1,8 @@
 """Dashboard queries: the time window and title search, then one panel each.
 
-Every panel reads ``selected_rows``: analyzed rows over all store days,
-filtered by window and keyword.  The filters sit on store columns, so Spark
-pushes them below the per-row analysis and into the Parquet scan.
+Every panel reads ``selected_rows``: store rows filtered by window and
+keyword, which test store columns and so reach the Parquet scan, then
+analyzed once and written for the panels to share.
 """
 
 from __future__ import annotations
@@ -12,19 +12,38 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from boardlens.operators import dashboard as ops
+from boardlens.operators.analyze import analyze
 from boardlens.plans.defaults import NOW
-from boardlens.plans.enrich import ANALYZED_SQL, analyzed_rows
+from boardlens.plans.enrich import ANALYZED_SQL, analyzed_rows, store_segmenter
+from boardlens.sources.store import stage
+from boardlens.sources.tables import read_table, spread
 
 SELECTED_COLUMNS = ["article_id", "day", "created_at", "title", "sentiment_label", "sentiment_score"]
+PANEL_COLUMNS = [*SELECTED_COLUMNS, "tokens"]
 
 # Title patterns a desk watches by default: the board's post tags and two topic words.
 DEFAULT_WATCHLIST = ["[標的]", r"\[新聞\]", r"\[請益\]", r"^Re:", "法說會", "目標價", "tsmc|台積電", ""]
 
 
+def chosen_store_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
+                      now: dt.datetime = NOW) -> DataFrame:
+    """Store rows inside the window whose title matches the keyword."""
+    store = read_table(spark, tables_dir, "post_store")
+    return ops.search_titles(ops.filter_time_window(store, window, now), keyword)
+
+
 def selected_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                   now: dt.datetime = NOW) -> DataFrame:
-    rows = analyzed_rows(spark, tables_dir)
-    return ops.search_titles(ops.filter_time_window(rows, window, now), keyword)
+    """The analyzed rows every panel reads, computed once and written.
+
+    Window and keyword test store columns, so they run first, against the
+    Parquet scan.  Panels then filter on derived columns (label, tokens);
+    reading those from the written copy keeps Spark from pushing such a
+    filter below the analysis and computing the analysis twice.
+    """
+    analyzed = analyze(spread(chosen_store_rows(spark, tables_dir, window, keyword, now)),
+                       store_segmenter(spark, tables_dir))
+    return stage(spark, analyzed.select(*PANEL_COLUMNS), "selected")
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str, window: str = "all",
@@ -43,7 +62,7 @@ def search_titles(spark: SparkSession, tables_dir: str, window: str = "all", key
 def count_posts(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                 now: dt.datetime = NOW) -> DataFrame:
     """Discussion volume: one row with the number of selected posts."""
-    return ops.count_posts(selected_rows(spark, tables_dir, window, keyword, now))
+    return ops.count_posts(chosen_store_rows(spark, tables_dir, window, keyword, now))
 
 
 def sentiment_kpis(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",

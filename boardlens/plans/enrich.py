@@ -23,7 +23,7 @@ from boardlens.plans.defaults import AS_OF
 from boardlens.schemas import ANALYZED
 from boardlens.session import scratch_path
 from boardlens.sources import wordlists
-from boardlens.sources.tables import read_table
+from boardlens.sources.tables import read_table, spread
 
 
 def load_user_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def store_segmenter(spark: SparkSession, tables_dir: str, force_udf: bool = Fals
 
 def analyzed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every store row with its analysis, lazily."""
-    return analyze(read_table(spark, tables_dir, "post_store"), store_segmenter(spark, tables_dir))
+    return analyze(spread(read_table(spark, tables_dir, "post_store")), store_segmenter(spark, tables_dir))
 
 
 def segment_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def scan_recent_days(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
 
 def enrich(spark: SparkSession, store: DataFrame, tables_dir: str, out_path: str) -> DataFrame:
     """Analyze ``store`` rows, write them partitioned by day to ``out_path`` and read them back."""
-    analyzed = analyze(store, store_segmenter(spark, tables_dir))
+    analyzed = analyze(spread(store), store_segmenter(spark, tables_dir))
     analyzed.write.mode("overwrite").partitionBy("day").parquet(out_path)
     return spark.read.schema(ANALYZED).parquet(out_path).select(*ANALYZED.fieldNames())
 

@@ -47,7 +47,7 @@ def upsert_batch(spark: SparkSession, table: str, items: DataFrame, quarantine_p
         return spark.createDataFrame([], ops.merge_into_store(day_store.read_store(spark, table), valid).schema)
     stored = day_store.read_store(spark, table).where(F.col("day").isin(days))
     merged = day_store.stage(spark, ops.merge_into_store(stored, valid), "merged")
-    day_store.replace_days(spark, table, merged)
+    day_store.replace_days(spark, table, merged, staged=True)
     return merged
 
 

@@ -73,17 +73,18 @@ def stage(spark: SparkSession, rows: DataFrame, name: str = "staged") -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def replace_days(spark: SparkSession, table: str, rows: DataFrame) -> list[dt.date]:
+def replace_days(spark: SparkSession, table: str, rows: DataFrame, staged: bool = False) -> list[dt.date]:
     """Replace the partitions of the days present in ``rows``; other days are not touched.
 
-    The rows are staged first, so the overwrite never reads the table it
-    replaces, and a failure before the final insert leaves the table as it was.
+    The rows are staged first (``staged=True`` says the caller already wrote
+    them), so the overwrite never reads the table it replaces, and a failure
+    before the final insert leaves the table as it was.
     """
-    staged = stage(spark, rows.select(*STORE_COLUMNS), "store-staged")
-    days = distinct_days(staged)
+    source = rows if staged else stage(spark, rows.select(*STORE_COLUMNS), "store-staged")
+    days = distinct_days(source)
     if days:
         with dynamic_overwrite(spark):
-            staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+            source.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     return days
 
 

@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row heavy work at least one partition per core.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    a small table stored as a single row group would otherwise run on one
+    task, so it is dealt round-robin across the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
     path = table_path(tables_dir, name)
     jvm = spark.sparkContext._jvm
