@@ -24,7 +24,8 @@ def filter_time_window(df: DataFrame, window: str, now: dt.datetime) -> DataFram
     span = WINDOWS[window]
     if span is None:
         return df
-    return df.where(F.col("created_at") >= F.lit(now - span).cast("timestamp_ntz"))
+    start = (now - span).strftime("%Y-%m-%d %H:%M:%S.%f")
+    return df.where(F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
 
 
 def title_matches(keyword: str) -> Column:
