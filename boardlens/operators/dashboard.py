@@ -118,3 +118,35 @@ def newest_rows(df: DataFrame, n: int) -> DataFrame:
 def detail_rows(df: DataFrame, n: int = 20) -> DataFrame:
     return newest_rows(df, n).select("rank", "created_at", "title", "sentiment_label", "sentiment_score",
                                      "article_id", "day")
+
+
+TICKER = "^[0-9]{4}$"
+
+
+def _label_counts(selected: Column) -> list[Column]:
+    pos = F.count_if(selected & F.coalesce(F.col("sentiment_label").contains("Positive"), F.lit(False)))
+    neg = F.count_if(selected & F.coalesce(F.col("sentiment_label").contains("Negative"), F.lit(False)))
+    return [pos.alias("positive"), neg.alias("negative")]
+
+
+def ticker_mentions_daily(df: DataFrame) -> DataFrame:
+    """Per calendar day and four-digit ticker code: posts mentioning it, mentions, and their sentiment.
+
+    Mentions are first counted per post, so a post counts once per ticker in
+    the daily figures; both steps combine map-side.
+    """
+    dated = df.where(F.col("created_at").isNotNull()).select(
+        "day", "article_id", F.to_date("created_at").alias("trend_day"), "sentiment_label",
+        F.explode_outer("tokens").alias("ticker"))
+    per_post = (dated.where(F.col("ticker").rlike(TICKER))
+                .groupBy("trend_day", "ticker", "day", "article_id")
+                .agg(F.count(F.lit(1)).alias("m"), F.first("sentiment_label").alias("sentiment_label")))
+    return per_post.groupBy("trend_day", "ticker").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("m").alias("mentions"), *_label_counts(F.lit(True)))
+
+
+def author_activity(df: DataFrame) -> DataFrame:
+    """Per author: posts, how many lean positive or negative, and the first and last post times."""
+    return df.where(F.col("author").isNotNull()).groupBy("author").agg(
+        F.count(F.lit(1)).alias("posts"), *_label_counts(F.lit(True)),
+        F.min("created_at").alias("first_post"), F.max("created_at").alias("last_post"))

@@ -43,10 +43,10 @@ def segmentation_pattern(words: list[str]) -> str:
 
 def dictionary_words(dictionary: DataFrame, limit: int = BROADCAST_WORD_LIMIT) -> list[str]:
     """Collect the dictionary's words after checking that their number is bounded."""
-    n = dictionary.count()
-    if n > limit:
-        raise ValueError(f"dictionary has {n} words, more than the {limit} that can be shipped to executors")
-    return [r.word for r in dictionary.select("word").collect()]
+    rows = dictionary.select("word").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"dictionary has more than the {limit} words that can be shipped to executors")
+    return [r.word for r in rows]
 
 
 def segment_regex(text: Column, words: list[str]) -> Column:

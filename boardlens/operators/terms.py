@@ -38,8 +38,8 @@ class StopWords:
 
     def __init__(self, words: DataFrame):
         self.table = words.select(F.lower("word").alias("stop")).distinct()
-        n = self.table.limit(INLINE_STOPWORDS + 1).count()
-        self.inline = [r.stop for r in self.table.collect()] if n <= INLINE_STOPWORDS else None
+        rows = self.table.limit(INLINE_STOPWORDS + 1).collect()
+        self.inline = [r.stop for r in rows] if len(rows) <= INLINE_STOPWORDS else None
 
     def is_stop(self, token: Column) -> Column:
         if self.inline is None:

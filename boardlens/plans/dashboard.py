@@ -19,7 +19,7 @@ from boardlens.sources.store import stage
 from boardlens.sources.tables import read_table, spread
 
 SELECTED_COLUMNS = ["article_id", "day", "created_at", "title", "sentiment_label", "sentiment_score"]
-PANEL_COLUMNS = [*SELECTED_COLUMNS, "tokens"]
+PANEL_COLUMNS = [*SELECTED_COLUMNS, "tokens", "author"]
 
 # Title patterns a desk watches by default: the board's post tags and two topic words.
 DEFAULT_WATCHLIST = ["[標的]", r"\[新聞\]", r"\[請益\]", r"^Re:", "法說會", "目標價", "tsmc|台積電", ""]
@@ -96,6 +96,18 @@ def keyword_watchlist_kpis(spark: SparkSession, tables_dir: str, keywords: list[
     return ops.keyword_kpis(rows, DEFAULT_WATCHLIST if keywords is None else keywords)
 
 
+def ticker_mentions_daily(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
+                          now: dt.datetime = NOW) -> DataFrame:
+    """Per day and four-digit ticker code: posts and mentions, and how many of those posts lean each way."""
+    return ops.ticker_mentions_daily(selected_rows(spark, tables_dir, window, keyword, now))
+
+
+def author_activity(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
+                    now: dt.datetime = NOW) -> DataFrame:
+    """Per author: posts, positive and negative posts, first and last post time."""
+    return ops.author_activity(selected_rows(spark, tables_dir, window, keyword, now))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements for the default window ('all') and keyword ('').
 
@@ -121,3 +133,17 @@ SELECT rank, created_at, title, sentiment_label, sentiment_score, article_id, da
   SELECT *, row_number() OVER (ORDER BY created_at DESC NULLS LAST, article_id, day)::INTEGER AS rank
   FROM ({ANALYZED_SQL})
 ) WHERE rank <= 20"""
+TICKER_MENTIONS_DAILY_SQL = f"""
+SELECT trend_day, ticker, count(*) AS posts, sum(m) AS mentions,
+       count(*) FILTER (WHERE contains(sentiment_label, 'Positive')) AS positive,
+       count(*) FILTER (WHERE contains(sentiment_label, 'Negative')) AS negative
+FROM (SELECT trend_day, ticker, day, article_id, count(*) AS m, first(sentiment_label) AS sentiment_label
+      FROM (SELECT CAST(created_at AS DATE) AS trend_day, day, article_id, sentiment_label,
+                   unnest(tokens) AS ticker FROM ({ANALYZED_SQL}) WHERE created_at IS NOT NULL)
+      WHERE regexp_matches(ticker, '^[0-9]{{4}}$') GROUP BY ALL)
+GROUP BY trend_day, ticker"""
+AUTHOR_ACTIVITY_SQL = f"""
+SELECT author, count(*) AS posts, count(*) FILTER (WHERE contains(sentiment_label, 'Positive')) AS positive,
+       count(*) FILTER (WHERE contains(sentiment_label, 'Negative')) AS negative,
+       min(created_at) AS first_post, max(created_at) AS last_post
+FROM ({ANALYZED_SQL}) WHERE author IS NOT NULL GROUP BY author"""

@@ -24,6 +24,8 @@ ORACLES = [
     (dashboard.daily_trend, dashboard.DAILY_TREND_SQL),
     (dashboard.label_distribution, dashboard.LABEL_DISTRIBUTION_SQL),
     (dashboard.detail_rows, dashboard.DETAIL_ROWS_SQL),
+    (dashboard.ticker_mentions_daily, dashboard.TICKER_MENTIONS_DAILY_SQL),
+    (dashboard.author_activity, dashboard.AUTHOR_ACTIVITY_SQL),
 ]
 
 
