@@ -4,10 +4,12 @@ At each position the longest dictionary word starting there wins; failing
 that a maximal run of ASCII letters and digits; failing that the single
 non-whitespace character.  Tokens shorter than two characters are dropped.
 
-Small dictionaries compile to one regular expression (longest words first in
-an ordered alternation), which runs inside the JVM.  Dictionaries too large
-for an alternation go through an Arrow-batched pandas UDF that looks words up
-in a broadcast set; both give identical tokens.
+Dictionaries compile to one regular expression shaped as a prefix trie, so
+matching at a position costs the length of the longest word rather than the
+size of the dictionary; optional suffixes are greedy, so the longest word
+wins.  It runs inside the JVM.  Dictionaries too large to embed in a plan go
+through an Arrow-batched pandas UDF that looks words up in a broadcast set;
+both give identical tokens.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 from boardlens.functions.text import WS, keep_long_tokens
 
 # Largest dictionary compiled into one regular expression.
-REGEX_WORD_LIMIT = 5_000
+REGEX_WORD_LIMIT = 50_000
 # Largest dictionary shipped to executors at all (a full general-purpose lexicon is ~350k words).
 BROADCAST_WORD_LIMIT = 2_000_000
 
@@ -34,10 +36,30 @@ def escape_word(word: str) -> str:
     return "".join("\\" + ch if ch in _REGEX_META else ch for ch in word)
 
 
+def trie_pattern(words: list[str]) -> str:
+    """A regex matching the longest of ``words`` at a position, built as a prefix trie."""
+    trie: dict = {}
+    for w in {w for w in words if w}:
+        node = trie
+        for ch in w:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def build(node: dict) -> str:
+        branches = [escape_word(ch) + build(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        if "" in node:
+            return (body if len(branches) > 1 else "(?:" + body + ")") + "?"
+        return body
+
+    return build(trie)
+
+
 def segmentation_pattern(words: list[str]) -> str:
-    """One ordered alternation: dictionary words longest first, then ASCII runs, then any non-space character."""
-    ordered = sorted({w for w in words if w}, key=lambda w: (-len(w), w))
-    alternatives = [escape_word(w) for w in ordered] + ["[A-Za-z0-9]+", f"[^{WS}]"]
+    """Dictionary words (longest first, through the trie), then ASCII runs, then any non-space character."""
+    alternatives = [p for p in [trie_pattern(words)] if p] + ["[A-Za-z0-9]+", f"[^{WS}]"]
     return "(" + "|".join(alternatives) + ")"
 
 

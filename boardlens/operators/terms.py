@@ -23,7 +23,7 @@ from boardlens.operators.crawl import bounded_broadcast
 from boardlens.sources.store import stage
 
 # Stop lists up to this size are inlined into the plan as an array literal.
-INLINE_STOPWORDS = 10_000
+INLINE_STOPWORDS = 1_000
 # Stop lists up to this size are broadcast for the anti-join; larger ones are shuffled.
 BROADCAST_STOPWORDS = 5_000_000
 # Dunning score above which an adjacent pair becomes a term.

@@ -133,3 +133,20 @@ def test_watchlist_equals_single_keyword_runs(dash_rows):
 def test_invalid_pattern_is_an_error(dash_rows):
     with pytest.raises(Exception):
         ops.search_titles(dash_rows, "(unclosed").collect()
+
+
+def test_trie_pattern_takes_the_longest_word():
+    import random
+    import re
+
+    from boardlens.operators.segment import trie_pattern
+    rng = random.Random(7)
+    alphabet = "ab.股神"
+    for _ in range(300):
+        words = {"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 4))) for _ in range(rng.randint(1, 8))}
+        pattern = re.compile(trie_pattern(sorted(words)))
+        text = "".join(rng.choice(alphabet) for _ in range(12))
+        for i in range(len(text)):
+            m = pattern.match(text, i)
+            best = max((w for w in words if text.startswith(w, i)), key=len, default=None)
+            assert (m.group(0) if m else None) == best
