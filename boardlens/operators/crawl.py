@@ -57,19 +57,19 @@ def linked_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("has_link"))
 
 
-def with_list_dates(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def with_list_dates(rows: DataFrame, runs: DataFrame, nearest_year: bool = False) -> DataFrame:
     dated = rows.join(crawl_targets(runs), "crawl_id", "left")
-    return dated.withColumn("list_date", list_date(F.col("date_text"), F.col("target_day")))
+    return dated.withColumn("list_date", list_date(F.col("date_text"), F.col("target_day"), nearest_year))
 
 
-def page_frontier(parsed_index: DataFrame, runs: DataFrame) -> DataFrame:
+def page_frontier(parsed_index: DataFrame, runs: DataFrame, nearest_year: bool = False) -> DataFrame:
     """Per readable index page: whether the walk continues, and the previous page's absolute URL.
 
     The test runs over the page's row array, so it needs no grouping shuffle.
     """
     p = parsed_index.join(crawl_targets(runs), "crawl_id", "left")
     newer = F.exists("rows", lambda r: r["has_link"]
-                     & (list_date(r["date_text"], F.col("target_day")) >= F.col("target_day")))
+                     & (list_date(r["date_text"], F.col("target_day"), nearest_year) >= F.col("target_day")))
     follow = F.coalesce(newer, F.lit(False)) & F.col("prev_href").isNotNull()
     return p.select("page_id", "crawl_id", "page_seq", "page_url", follow.alias("follow"),
                     resolve_url(F.col("page_url"), F.col("prev_href")).alias("prev_url"))
@@ -120,10 +120,10 @@ def resolved_rows(linked: DataFrame) -> DataFrame:
     return linked.withColumn("url", url).withColumn("article_id", article_id_from_url(F.col("url")))
 
 
-def target_day_rows(rows: DataFrame, scope: DataFrame, runs: DataFrame) -> DataFrame:
+def target_day_rows(rows: DataFrame, scope: DataFrame, runs: DataFrame, nearest_year: bool = False) -> DataFrame:
     """Linked rows on visited pages whose list date is the crawl's target day."""
     on_walk = linked_rows(rows).join(scope.select("page_id"), "page_id", "left_semi")
-    dated = with_list_dates(on_walk, runs)
+    dated = with_list_dates(on_walk, runs, nearest_year)
     target = dated.where(F.col("list_date") == F.col("target_day"))
     return (resolved_rows(target)
             .select("crawl_id", "page_id", "row_no", "url", "article_id", "title", "author", "date_text",

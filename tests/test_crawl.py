@@ -134,3 +134,13 @@ def test_scan_matches_sql(spark, request, which):
 def test_coverage_accounts_for_every_target_row(spark, sf01):
     rows = crawl.crawl_coverage(spark, sf01).collect()
     assert rows and all(r.items + r.missing == r.target_rows and r.valid_items <= r.items for r in rows)
+
+
+def test_nearest_year_option_at_the_year_boundary(spark):
+    df = spark.createDataFrame([("12/31", dt.date(2027, 1, 1)), ("1/01", dt.date(2026, 12, 31)),
+                                ("6/02", dt.date(2026, 6, 2)), ("2/29", dt.date(2025, 1, 2))],
+                               "d string, t date")
+    literal = [r.x for r in df.select(list_date(F.col("d"), F.col("t")).alias("x")).collect()]
+    nearest = [r.x for r in df.select(list_date(F.col("d"), F.col("t"), nearest_year=True).alias("x")).collect()]
+    assert literal == [dt.date(2027, 12, 31), dt.date(2026, 1, 1), dt.date(2026, 6, 2), None]
+    assert nearest == [dt.date(2026, 12, 31), dt.date(2027, 1, 1), dt.date(2026, 6, 2), dt.date(2024, 2, 29)]
