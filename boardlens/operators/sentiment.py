@@ -1,6 +1,6 @@
 """Sentiment labelling of cleaned posts.
 
-Two scorers share one contract: empty text is ``('NEUTRAL', 0.5)``, and a
+Two scorers share one rule: empty text is ``('NEUTRAL', 0.5)``, and a
 scorer that fails on a row gives ``('ERROR', 0.0)`` for that row only.
 
 * The lexicon scorer counts bull and bear words in the first 300 characters.

@@ -58,7 +58,8 @@ def remove_stopwords(rows: DataFrame, stop: StopWords) -> DataFrame:
     """Each row's tokens without stop words; order and repeats kept, null stays null."""
     if stop.inline is not None:
         return rows.withColumn("tokens", F.filter("tokens", lambda t: ~stop.is_stop(t)))
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
+    # Written once, so both branches below see the same row ids even if a task is recomputed.
+    keyed = stage(rows.sparkSession, rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
     exploded = keyed.select("_row", F.posexplode("tokens").alias("_pos", "term"))
     kept = stop.drop_from(exploded).groupBy("_row").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "term"))), lambda x: x["term"]).alias("_kept"))

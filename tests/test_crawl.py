@@ -15,6 +15,7 @@ from boardlens.plans import crawl
 from boardlens.schemas import BOARD_PAGES, CRAWL_RUNS
 from tests.oracle import assert_matches
 
+# Board pages made up for the test.
 INDEX = """<div class="btn-group-paging"><a href="/bbs/Stock/index1.html">oldest</a><a href="/bbs/Stock/index9.html">prev</a></div>
 <div class="r-ent"><div class="nrec"></div><div class="title"><a href="/bbs/Stock/M.1.A.html">[標的] 台積電</a></div>
   <div class="meta"><div class="author">u1</div><div class="date"> 6/02</div></div></div>

@@ -64,7 +64,7 @@ def test_regex_and_udf_segmenters_agree(spark, sf01):
     assert all(longest_match_tokens(r.clean_content, vocab, 8) == r.tokens for r in sample)
 
 
-def test_sentiment_contract_cases(spark):
+def test_lexicon_sentiment_cases(spark):
     from boardlens.operators.sentiment import lexicon_sentiment
     texts = ["", "多頭多頭空頭", "割韭菜", "無關", "多頭" + "x" * 299 + "空頭空頭"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
@@ -89,6 +89,7 @@ def test_model_path_isolates_failing_rows(spark):
 
 @pytest.fixture()
 def dash_rows(spark):
+    # posts made up for the test
     return spark.createDataFrame([
         ("1", dt.datetime(2026, 6, 2, 0, 0, 0), "[標的] TSMC", "Positive"),
         ("2", dt.datetime(2026, 6, 1, 23, 59, 59), "tsmc 目標價", "Negative"),

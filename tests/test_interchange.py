@@ -23,6 +23,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def _rows(spark):
+    # analyzed rows made up for the test
     return spark.createDataFrame([
         ("M.1.A", 'say "hi", ok', None, dt.datetime(2026, 6, 2, 9, 0, 1), "爆", "u", "  a\r\nb  ", "",
          [], "NEUTRAL", 0.5),

@@ -32,6 +32,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def _items(spark, rows):
+    """Scraped items made up for the test."""
     full = [(seq, aid, title, "u", date, content, push, "https://bbs.example.com/x", dt.datetime(2026, 6, 3))
             for seq, aid, date, title, push, content in rows]
     return spark.createDataFrame(full, POST_ITEMS)

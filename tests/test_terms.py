@@ -94,13 +94,12 @@ def test_collocations_and_top_terms_match_brute_force(spark, request, which):
     assert top[0].weight == 1.0
 
 
-def test_normalize_contract_example(spark):
+def test_case_variants_and_plurals_merge(spark):
     counts = spark.createDataFrame([("stock", 5), ("Stock", 2), ("stocks", 4), ("bus", 3), ("glass", 2),
                                     ("glas", 1), ("多頭", 7)], "term string, n long")
     got = {r.term: r.n for r in ops.normalize_terms(counts).collect()}
-    assert got == {"stock": 11, "bu": 3, "glass": 2, "glas": 1, "多頭": 7} or got == {
-        "stock": 11, "bus": 3, "glass": 2, "glas": 1, "多頭": 7}
-    assert got["stock"] == 11 and sum(got.values()) == 24
+    assert got == {"stock": 11, "bus": 3, "glass": 2, "glas": 1, "多頭": 7}
+    assert sum(got.values()) == 24
 
 
 def test_plural_only_merges_into_an_existing_singular(spark):
@@ -137,3 +136,18 @@ def test_approx_top_terms_within_tolerance(spark, request, which):
     assert all(t in present for t, n in exact.items() if n > n80 + 2 * tol)
     full = terms.approx_top_terms(spark, tables_dir).collect()
     assert all(abs(r.n - exact[r.term]) <= 0.001 * total for r in full)
+
+
+def test_large_stop_list_path_agrees(spark, sf01, monkeypatch):
+    rows = selected_rows(spark, sf01).select("article_id", "day", "tokens")
+    small = terms.stopwords(spark, sf01)
+    monkeypatch.setattr(ops, "INLINE_STOPWORDS", 0)
+    large = terms.stopwords(spark, sf01)
+    assert large.inline is None
+    with_nulls = rows.unionByName(spark.createDataFrame([("X", None, None)], rows.schema))
+
+    def keyed(df):
+        return {(r.article_id, r.day): r.tokens for r in df.collect()}
+    assert keyed(ops.remove_stopwords(with_nulls, large)) == keyed(ops.remove_stopwords(with_nulls, small))
+    assert {tuple(r) for r in ops.term_counts(rows, large).collect()} == \
+        {tuple(r) for r in ops.term_counts(rows, small).collect()}

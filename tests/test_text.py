@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boardlens.functions import text
 
+# Posts made up for the test, some deliberately malformed (escape codes, odd whitespace).
 GOLDEN = [
     (None, ""),
     ("!!!", ""),
