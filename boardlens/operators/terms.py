@@ -192,7 +192,9 @@ def _summaries(k: int):
             if len(counts) > 4 * k:
                 counts = _reduce_summary(counts, k)
         counts = _reduce_summary(counts, k)
-        yield pd.DataFrame({"term": list(counts.keys()), "n": list(counts.values())}, columns=["term", "n"])
+        if counts:
+            yield pd.DataFrame({"term": pd.Series(list(counts.keys()), dtype=object),
+                                "n": pd.Series(list(counts.values()), dtype="int64")})
     return summarize
 
 

@@ -151,3 +151,15 @@ def test_large_stop_list_path_agrees(spark, sf01, monkeypatch):
     assert keyed(ops.remove_stopwords(with_nulls, large)) == keyed(ops.remove_stopwords(with_nulls, small))
     assert {tuple(r) for r in ops.term_counts(rows, large).collect()} == \
         {tuple(r) for r in ops.term_counts(rows, small).collect()}
+
+
+def test_empty_selection_gives_empty_typed_results(spark, sf01):
+    import datetime as dt
+
+    from boardlens.plans import enrich
+    none = "no title holds this keyword"
+    for job in (terms.top_terms, terms.approx_top_terms, terms.term_trend_daily, terms.term_counts):
+        assert job(spark, sf01, keyword=none).count() == 0
+    empty = enrich.enrich_recent_posts(spark, sf01, as_of=dt.date(2020, 1, 1))
+    assert empty.count() == 0 and empty.columns[-4:] == ["clean_content", "tokens", "sentiment_label",
+                                                         "sentiment_score"]
