@@ -23,6 +23,7 @@ from boardlens.plans.defaults import AS_OF
 from boardlens.schemas import ANALYZED
 from boardlens.session import scratch_path
 from boardlens.sources import wordlists
+from boardlens.sources.store import by_day
 from boardlens.sources.tables import read_table, spread
 
 
@@ -76,7 +77,7 @@ def scan_recent_days(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
 def enrich(spark: SparkSession, store: DataFrame, tables_dir: str, out_path: str) -> DataFrame:
     """Analyze ``store`` rows, write them partitioned by day to ``out_path`` and read them back."""
     analyzed = analyze(spread(store), store_segmenter(spark, tables_dir))
-    analyzed.write.mode("overwrite").partitionBy("day").parquet(out_path)
+    by_day(analyzed).write.mode("overwrite").partitionBy("day").parquet(out_path)
     return spark.read.schema(ANALYZED).parquet(out_path).select(*ANALYZED.fieldNames())
 
 

@@ -32,6 +32,16 @@ def dynamic_overwrite(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rebalance rows on ``day`` before a partitioned write.
+
+    Adaptive execution splits a large day into several tasks and packs small
+    days together, so each day is written as a few well-sized files rather
+    than one file per input task.
+    """
+    return rows.hint("rebalance", "day")
+
+
 def create_empty_store(spark: SparkSession, table: str) -> str:
     spark.createDataFrame([], POST_STORE).write.format("parquet").partitionBy("day").saveAsTable(table)
     return table
@@ -40,7 +50,7 @@ def create_empty_store(spark: SparkSession, table: str) -> str:
 def create_store(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Create the store table from ``rows``, one row per ``(day, article_id)``."""
     unique = rows.select(*STORE_COLUMNS).dropDuplicates(["day", "article_id"])
-    unique.write.format("parquet").partitionBy("day").saveAsTable(table)
+    by_day(unique).write.format("parquet").partitionBy("day").saveAsTable(table)
     return table
 
 
@@ -84,7 +94,7 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, staged: bool
     days = distinct_days(source)
     if days:
         with dynamic_overwrite(spark):
-            source.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+            by_day(source.select(*spark.table(table).columns)).write.insertInto(table, overwrite=True)
     return days
 
 
