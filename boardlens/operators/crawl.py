@@ -37,12 +37,16 @@ def crawl_targets(runs: DataFrame) -> DataFrame:
 
 
 def scan_board_pages(pages: DataFrame, host: str) -> DataFrame:
-    """Pages of ``host`` (any case), keeping the earliest fetch of each URL within a crawl."""
+    """Pages of ``host`` (any case), keeping the earliest fetch of each URL within a crawl.
+
+    The earliest fetch is found on key columns alone; pages are then kept by
+    ``page_id`` with a shuffled hash semi-join, so the HTML is moved once and
+    never sorted.
+    """
     on_host = pages.where(F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))) == host.lower())
-    cols = ["page_id", "crawl_id", "url", "page_seq", "fetched_at", "status", "html"]
-    best = on_host.groupBy("crawl_id", "url").agg(
-        F.min_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("p"))
-    return best.select("p.*")
+    first = on_host.groupBy("crawl_id", "url").agg(
+        F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    return on_host.join(first.select("page_id").hint("shuffle_hash"), "page_id", "left_semi")
 
 
 def index_rows(parsed_index: DataFrame) -> DataFrame:
