@@ -134,7 +134,7 @@ SELECT rank, created_at, title, sentiment_label, sentiment_score, article_id, da
   FROM ({ANALYZED_SQL})
 ) WHERE rank <= 20"""
 TICKER_MENTIONS_DAILY_SQL = f"""
-SELECT trend_day, ticker, count(*) AS posts, sum(m) AS mentions,
+SELECT trend_day, ticker, count(*) AS posts, CAST(sum(m) AS BIGINT) AS mentions,
        count(*) FILTER (WHERE contains(sentiment_label, 'Positive')) AS positive,
        count(*) FILTER (WHERE contains(sentiment_label, 'Negative')) AS negative
 FROM (SELECT trend_day, ticker, day, article_id, count(*) AS m, first(sentiment_label) AS sentiment_label

@@ -86,8 +86,8 @@ def _normalized_sql(counts: str, keys: str = "") -> str:
     k = f"{keys}, " if keys else ""
     part = f"PARTITION BY {keys}, stem" if keys else "PARTITION BY stem"
     return f"""
-SELECT {k}arg_min(spelling, (-sn, spelling)) AS term, sum(sn) AS n FROM (
-  SELECT {k}grp, spelling, sum(n) AS sn FROM (
+SELECT {k}arg_min(spelling, (-sn, spelling)) AS term, CAST(sum(sn) AS BIGINT) AS n FROM (
+  SELECT {k}grp, spelling, CAST(sum(n) AS BIGINT) AS sn FROM (
     SELECT {k}n, CASE WHEN plural AND has_singular THEN stem WHEN plural THEN low ELSE stem END AS grp,
            CASE WHEN plural AND has_singular THEN left(term, length(term) - 1) ELSE term END AS spelling
     FROM (SELECT *, max(CASE WHEN low = stem THEN 1 ELSE 0 END) OVER ({part}) = 1 AS has_singular FROM (
