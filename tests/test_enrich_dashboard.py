@@ -151,3 +151,19 @@ def test_trie_pattern_takes_the_longest_word():
             m = pattern.match(text, i)
             best = max((w for w in words if text.startswith(w, i)), key=len, default=None)
             assert (m.group(0) if m else None) == best
+
+
+def test_segmenters_agree_on_a_random_dictionary(spark):
+    import random
+    rng = random.Random(5)
+    # A made-up dictionary and made-up cleaned texts for the test.
+    alphabet = "多頭空股神電航ab1.+ "
+    words = sorted({"".join(rng.choice(alphabet.strip()) for _ in range(rng.randint(1, 5))) for _ in range(400)})
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 60))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    out = df.select("i", segment_regex(F.col("t"), words).alias("r"),
+                    segment_udf(spark, words)(F.col("t")).alias("u")).orderBy("i").collect()
+    vocab = frozenset(words)
+    for row, t in zip(out, texts):
+        expected = longest_match_tokens(t, vocab, 5)
+        assert row.r == expected and row.u == expected
