@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from boardlens.session import scratch_path
+from boardlens.llm.steps import written
 from boardlens.sources.tables import table_path
 
 BLANKS = " \t\r\x0b\x0c"
@@ -45,11 +45,9 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
     host is a host of its own, a null text stays null with 0 lines removed, and repeated rows count as
     pages each.  Lines are told apart by 64-bit digests.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "boilerplate")
     # the written table's size is known, so the join broadcasts it only where it is small
-    boilerplate_lines(docs, host, text, max_ratio, min_pages).write.parquet(path)
-    found = spark.read.parquet(path).select(F.col("host").alias("__host"), F.col("lines").alias("__lines"))
+    found = written(boilerplate_lines(docs, host, text, max_ratio, min_pages), "boilerplate").select(
+        F.col("host").alias("__host"), F.col("lines").alias("__lines"))
     joined = docs.join(found, docs[host].eqNullSafe(found["__host"]), "left")
     kept = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(
         F.array_contains("__lines", line_digest(line)), F.lit(False)))

@@ -29,8 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType
 
+from boardlens.llm.steps import written
 from boardlens.llm.words import PRIME, in_pieces, mix, shingles
-from boardlens.session import scratch_path
 from boardlens.sources.tables import table_path
 
 MINIMA = 16
@@ -38,13 +38,6 @@ SKETCH = 64
 SKETCH_SHARE = 0.45  # linked sets agree in fewer places of a sketch once in hundreds of millions
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows of df, written to the shared folder and read from there, so that they are computed once."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
     """Per text ``id``, set size ``n``, a digest of the set in ``a`` and ``b``, its ``minima`` and its ``sketch``."""
     orders = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * PRIME) | np.uint64(1)
