@@ -166,6 +166,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents without words or without an id all stay.  Rows that share an id stay or go together.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, words, percent)
+    dropped = written(groups.where("component_id != doc_id").select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
+    return docs.join(dropped, F.col(doc_id) == F.col("__dropped"), "left_anti")
+
+
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(spark.read.parquet(table_path(tables_dir, "documents")))
