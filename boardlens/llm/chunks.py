@@ -11,9 +11,9 @@ there find the words that earlier ones met.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -42,13 +42,16 @@ class ChunkTable:
         out = []
         for text in texts:
             chunks = self.split(text or "")
-            new = [c for c in set(chunks) if c not in self.known]
-            if new:
+            parts = list(map(self.known.get, chunks))
+            missing = [i for i, part in enumerate(parts) if part is None]
+            if missing:
+                new = list({chunks[i] for i in missing})
                 if len(self.known) + len(new) > MAX_CHUNKS:
                     self.known.clear()
-                    new = list(set(chunks))
-                self.known.update(zip(new, (np.array(i, "<u4").tobytes() for i in self.encode(new))))
-            out.append(b"".join(map(self.known.__getitem__, chunks)))
+                self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
+                for i in missing:
+                    parts[i] = self.known[chunks[i]]
+            out.append(b"".join(parts))
         return out
 
 
