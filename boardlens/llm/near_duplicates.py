@@ -11,13 +11,16 @@ A list of n similar texts has n^2 pairs.  Most are skipped by what is known of
 sets already:
 
 * equal sets are one set;
-* a list is in order of set size, and sets whose sizes differ too much are passed over;
-* every set is first compared with the list's smallest alone.  Those linked to it are
-  in its group, whatever a comparison among them would say;
-* only the rest of a list is compared with all others in it, and only across groups.
-
-Before two texts are fetched and compared exactly, short sketches of them (one byte
-for each of 64 minima) must agree in as many places as is possible for linked sets.
+* sets whose sizes differ too much are passed over;
+* every set is first compared with one other of the list, the same for all.  Those
+  linked to it are in its group, whatever a comparison among them would say.  Each of
+  a set's lists has another such member, so few of a group stay apart from it;
+* only the rest of a list is compared with all others in it, and only across groups,
+  by blocks of bounded size.
+
+Before two sets are fetched and compared exactly, their sketches must agree as much
+as those of linked sets do.  A sketch divides all digests into 256 ranges and keeps
+one byte of the smallest in each.
 """
 
 from __future__ import annotations
@@ -34,13 +37,23 @@ from boardlens.llm.words import PRIME, in_pieces, mix, shingles
 from boardlens.sources.tables import table_path
 
 MINIMA = 16
-SKETCH = 64
-SKETCH_SHARE = 0.45  # linked sets agree in fewer places of a sketch once in hundreds of millions
+RANGES = np.arange(257, dtype=object) << 56
+SKETCH_SHARE = 0.62  # sketches of linked sets agree less than once in a thousand million times
+BLOCK = 512
+
+
+def sketch(values: np.ndarray) -> bytes:
+    """One byte for each range of digests: 0 if the sorted set has none there, else made from the smallest."""
+    at = np.append(np.searchsorted(values, RANGES[:-1].astype(np.uint64)), len(values))
+    full = at[1:] > at[:-1]
+    out = np.zeros(len(full), np.uint8)
+    out[full] = values[at[:-1][full]] % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
 
 
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
     """Per text ``id``, set size ``n``, a digest of the set in ``a`` and ``b``, its ``minima`` and its ``sketch``."""
-    orders = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * PRIME) | np.uint64(1)
+    orders = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * PRIME) | np.uint64(1)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -48,7 +61,7 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
                 sets = [shingles(text, words) for text in part["text"]]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 full = np.flatnonzero(sizes)
-                minima = np.zeros((len(sets), SKETCH), np.uint64)
+                minima = np.zeros((len(sets), MINIMA), np.uint64)
                 digest = np.zeros((len(sets), 2), np.uint64)
                 if len(full):
                     values = np.concatenate(sets)
@@ -57,43 +70,72 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
                         minima[full, i] = np.minimum.reduceat(values * order, starts)
                     digest[full, 0] = np.add.reduceat(mix(values), starts)
                     digest[full, 1] = np.add.reduceat(mix(values ^ PRIME), starts)
-                minima = mix(minima)
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(), "n": sizes, "a": digest[:, 0].view(np.int64),
-                    "b": digest[:, 1].view(np.int64), "minima": list(minima[:, :MINIMA].astype(np.int64)),
-                    "sketch": [row.tobytes() for row in (minima >> np.uint64(56)).astype(np.uint8)]})
+                    "b": digest[:, 1].view(np.int64), "minima": list(minima.view(np.int64)),
+                    "sketch": [sketch(s) for s in sets]})
 
     return docs.select("id", "text").mapInPandas(
         describe, "id long, n long, a long, b long, minima array<long>, sketch binary")
 
 
-@F.pandas_udf(BooleanType())
-def sketches_agree(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether two sketches agree in enough places for their sets to be linked."""
-    if left.empty:
-        return pd.Series([], dtype=bool)
-    a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, SKETCH) for side in (left, right))
-    return pd.Series((a == b).mean(1) >= SKETCH_SHARE)
+def agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether sketches, along the last axis, agree enough for their sets to be linked."""
+    return ((left == right) & (left > 0)).sum(-1) >= SKETCH_SHARE * ((left > 0) | (right > 0)).sum(-1)
+
+
+def compare_blocks(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x``, ``y`` across groups with agreeing sketches, of which one at least is apart from its list's first.
+
+    lists has ``order``, ``least``, ``size``, ``id``, ``n``, ``sketch``, ``group`` and ``apart``.  Lists of more than
+    BLOCK members are compared block by block, so no task holds a whole one.
+    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                ids, groups, sizes, apart, blocks = map(np.asarray, (row.ids, row.groups, row.sizes, row.apart, row.blocks))
+                sketches = np.frombuffer(b"".join(row.sketches), np.uint8).reshape(len(ids), -1)
+                for i in np.flatnonzero(apart):
+                    other = (groups != groups[i]) & (~apart | (ids > ids[i])) & ((blocks != blocks[i]) | (row.a == row.b))
+                    other &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+                    j = np.flatnonzero(other)
+                    j = j[agree(sketches[i], sketches[j])]
+                    found.append(np.stack([np.full(len(j), ids[i]), ids[j]], 1))
+            yield pd.DataFrame(np.concatenate(found) if found else [], columns=["x", "y"], dtype="int64")
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = lists.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn(
+        "with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return (dealt.groupBy("order", "least", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"))
+            .agg(*(F.collect_list(c).alias(name) for c, name in (
+                ("id", "ids"), ("group", "groups"), ("n", "sizes"), ("apart", "apart"), ("block", "blocks"),
+                ("sketch", "sketches")))).where(F.exists("apart", lambda x: x))
+            .mapInPandas(compare, "x long, y long").distinct())
 
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the candidate pairs ``x``, ``y`` whose sets are similar enough."""
+    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in in_pieces(batch, 500):
+                yield pd.DataFrame({"id": part["id"], "set": [shingles(text, words).tobytes() for text in part["text"]]})
+
     involved = written(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "involved")
-    texts = written(docs.join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    sets = written(docs.join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", "text").mapInPandas(
+        sets_of, "id long, set binary"), "sets")
 
-    @F.pandas_udf("boolean")
+    @F.pandas_udf(BooleanType())
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out, last, own = [], None, None
+        out = []
         for x, y in zip(left, right):
-            if x != last:
-                last, own = x, shingles(x, words)
-            other = shingles(y, words)
-            common = len(np.intersect1d(own, other, assume_unique=True))
-            out.append(100 * common >= percent * (len(own) + len(other) - common))
+            both = np.sort(np.frombuffer(x + y, np.uint64))
+            common = np.count_nonzero(both[1:] == both[:-1])
+            out.append(100 * common >= percent * (len(both) - common))
         return pd.Series(out, dtype=bool)
 
-    left, right = (texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text")) for side in "xy")
-    return pairs.join(left, "x").join(right, "y").where(similar("x_text", "y_text")).select("x", "y")
+    left, right = (sets.select(F.col("id").alias(side), F.col("set").alias(f"{side}_set")) for side in "xy")
+    return pairs.join(left, "x").join(right, "y").where(similar("x_set", "y_set")).select("x", "y")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -133,29 +175,34 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = written(sets.where("n > 0 and id is not null").groupBy(*same).agg(
         F.min(F.struct("id", "minima", "sketch")).alias("s")).select(*same, "s.*"), "classes")
 
-    # every list with its smallest set, the first by size and id
-    entries = classes.select("id", "n", "sketch", F.posexplode("minima").alias("order", "least"))
+    # every list with the set that all others are compared with, another one in each order
+    entries = classes.select("id", "n", F.posexplode("minima").alias("order", "least"))
     key = ["order", "least"]
-    firsts = entries.groupBy(*key).agg(F.min(F.struct("n", "id", "sketch")).alias("first"), F.count(F.lit(1)).alias("size"))
+    firsts = entries.groupBy(*key).agg(
+        F.min(F.struct(F.xxhash64("order", "id"), "n", "id")).alias("first"), F.count(F.lit(1)).alias("size"))
     lists = written(entries.join(firsts.where("size > 1"), key), "lists")
-    near = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-
-    first = lists.where("id != first.id").select(
-        F.col("first.id").alias("x"), F.col("id").alias("y"), "n", F.col("first.n").alias("m"), "sketch",
-        F.col("first.sketch").alias("other")).where(near).dropDuplicates(["x", "y"])
-    first = written(first.where(sketches_agree("sketch", "other")).select("x", "y"), "pairs")
-
-    links = written(linked_pairs(first, docs, words, percent), "links")
+    sketches = classes.select("id", "sketch")
+
+    @F.pandas_udf(BooleanType())
+    def sketches_agree(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), len(RANGES) - 1) for side in (left, right))
+        return pd.Series(agree(a, b), dtype=bool)
+
+    first = (lists.where(f"id != first.id and 100 * least(n, first.n) >= {percent} * greatest(n, first.n)")
+             .select(F.col("first.id").alias("x"), F.col("id").alias("y")).distinct()
+             .join(sketches.toDF("x", "x_sketch"), "x").join(sketches.toDF("y", "y_sketch"), "y")
+             .where(sketches_agree("x_sketch", "y_sketch")).select("x", "y"))
+    links = written(linked_pairs(written(first, "pairs"), docs, words, percent), "links")
     known = components(links)
 
-    of = lambda df, column, name: df.join(known.select(F.col("id").alias(column), F.col("component").alias(name)),
-                                          column, "left").withColumn(name, F.coalesce(name, column))
-    grouped = of(lists.select(*key, "id", "n", "sketch", F.col("first.id").alias("first")), "id", "group")
-    grouped = written(of(grouped, "first", "first_group"), "lists")
-    rest = grouped.where("group != first_group").select(
-        *key, F.col("id").alias("x"), F.col("group").alias("x_group"), F.col("n").alias("m"), F.col("sketch").alias("other"))
-    pairs = (rest.join(grouped, key).where("group != x_group and (group = first_group or id < x) and id != first")
-             .where(near).where(sketches_agree("sketch", "other")).select("x", F.col("id").alias("y")).distinct())
+    def with_group(df: DataFrame, column: str, name: str) -> DataFrame:
+        own = known.select(F.col("id").alias(column), F.col("component").alias(name))
+        return df.join(own, column, "left").withColumn(name, F.coalesce(name, column))
+
+    grouped = with_group(lists.select(*key, "size", "id", "n", F.col("first.id").alias("first")), "id", "group")
+    grouped = with_group(grouped, "first", "first_group").withColumn("apart", F.expr("group != first_group"))
+    mixed = grouped.where("apart").select(*key).distinct()
+    pairs = compare_blocks(grouped.join(mixed, key, "left_semi").join(sketches, "id"), percent)
     more = linked_pairs(written(pairs, "pairs"), docs, words, percent)
     groups = components(links.unionByName(more))
 
