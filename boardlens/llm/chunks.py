@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterable
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from boardlens.llm.words import in_pieces
+
 # Unicode's White_Space property, which tokenizer patterns call \s; Python's own \s has four control characters more.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 MAX_CHUNKS = 1_000_000
@@ -40,18 +42,19 @@ class ChunkTable:
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         out = []
-        for text in texts:
-            chunks = self.split(text or "")
-            parts = list(map(self.known.get, chunks))
-            missing = [i for i, part in enumerate(parts) if part is None]
-            if missing:
-                new = list({chunks[i] for i in missing})
+        for part in in_pieces(list(texts), 64):
+            chunks = [self.split(text or "") for text in part]
+            parts = [list(map(self.known.get, c)) for c in chunks]
+            missing = [[i for i, ids in enumerate(p) if ids is None] for p in parts]
+            new = list({c[i] for c, m in zip(chunks, missing) for i in m})
+            if new:
                 if len(self.known) + len(new) > MAX_CHUNKS:
                     self.known.clear()
                 self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
-                for i in missing:
-                    parts[i] = self.known[chunks[i]]
-            out.append(b"".join(parts))
+            for c, p, m in zip(chunks, parts, missing):
+                for i in m:
+                    p[i] = self.known[c[i]]
+                out.append(b"".join(p))
         return out
 
 
@@ -67,7 +70,28 @@ def tokenizer_chunks(memory: dict, path: str) -> ChunkTable:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        split = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
-        memory[path] = ChunkTable(split, lambda chunks: (
-            e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)))
+
+        def ids(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        # Most chunks are a word of ASCII letters.  These reach the model as they are, but for the letter that
+        # stands for a space and for their case, so they can skip the costly steps before it.
+        model = Tokenizer(tokenizer.model)
+        blank = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        no_case, no_space = ids("A") == ids("a"), ids(" \n a") == ids("a")
+        plain = re.compile(" ?[A-Za-z]+").fullmatch
+        find = re.compile(f"[^{WHITE_SPACE}]+" if no_space else f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
+
+        def split(text: str) -> list[str]:
+            return find(text.lower() if no_case and text.isascii() else text)
+
+        def encode(chunks: list[str]) -> Iterable[list[int]]:
+            is_plain = [bool(plain(c)) for c in chunks]
+            words = [c.replace(" ", blank) for c, p in zip(chunks, is_plain) if p]
+            found = iter(model.encode_batch_fast([w.lower() for w in words] if no_case else words, add_special_tokens=False))
+            rest = [c for c, p in zip(chunks, is_plain) if not p]
+            others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+            return (next(found if p else others).ids for p in is_plain)
+
+        memory[path] = ChunkTable(split, encode)
     return memory[path]

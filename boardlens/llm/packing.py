@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from boardlens.llm.chunks import tokenizer_chunks, worker_memory
+from boardlens.llm.words import in_pieces
 from boardlens.sources.tables import table_path
 
 GROUP_WINDOWS = 32
@@ -123,9 +124,9 @@ def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
         def documents():
             for batch in batches:
-                for key, value in zip(batch["doc_id"], batch["text"]):
-                    ids = table.ids([value])[0] + end
-                    yield (key, ids), len(ids) // 4
+                for part in in_pieces(batch, 64):
+                    for key, ids in zip(part["doc_id"], table.ids(part["text"])):
+                        yield (key, ids + end), len(ids) // 4 + 1
 
         sequence = TaskContext.get().partitionId() << 33
         rows = []
