@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from boardlens.llm.steps import written
 from boardlens.sources.tables import table_path
 
 SYMBOLS = 64
@@ -106,7 +107,7 @@ def log_probabilities(counts: DataFrame) -> DataFrame:
 
 def train(trusted: DataFrame, text: str = "text") -> np.ndarray:
     """The log probability of every trigram's last symbol after the two before it."""
-    rows = log_probabilities(count_trigrams(trusted, text)).toArrow()
+    rows = log_probabilities(written(count_trigrams(trusted, text), "trigrams")).toArrow()
     model = np.zeros(SYMBOLS ** ORDER, np.float32)
     model[rows["gram"].to_numpy()] = rows["logp"].to_numpy()
     return model
