@@ -11,6 +11,7 @@ links, joins, the walk) is native.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -95,12 +96,21 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):  # a bare "<" makes the parser hand over text in parts
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def handle_comment(self, data):
+        self.stack[-1].children.append(Node("#comment", {}, self.stack[-1]))
 
 
 def parse_html(html: str) -> Node:
     builder = _TreeBuilder()
     builder.feed(html)
+    if re.match("<[A-Za-z/!?]", builder.rawdata):  # the page ends inside a tag or comment, which browsers drop
+        builder.rawdata = ""
     builder.close()
     return builder.root
 

@@ -27,8 +27,8 @@ KEY = ["day", "article_id"]
 FIRST_WINS = ["author", "created_at", "url", "content"]
 LAST_WINS = ["title", "push_count"]
 
-_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def parse_item_time(text: Column) -> Column:

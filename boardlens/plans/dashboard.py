@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boardlens.operators import dashboard as ops
 from boardlens.operators.analyze import analyze
@@ -21,9 +21,6 @@ from boardlens.sources.tables import read_table, spread
 SELECTED_COLUMNS = ["article_id", "day", "created_at", "title", "sentiment_label", "sentiment_score"]
 PANEL_COLUMNS = [*SELECTED_COLUMNS, "tokens", "author"]
 
-# Title patterns a desk watches by default: the board's post tags and two topic words.
-DEFAULT_WATCHLIST = ["[標的]", r"\[新聞\]", r"\[請益\]", r"^Re:", "法說會", "目標價", "tsmc|台積電", ""]
-
 
 def chosen_store_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                       now: dt.datetime = NOW) -> DataFrame:
@@ -33,8 +30,10 @@ def chosen_store_rows(spark: SparkSession, tables_dir: str, window: str = "all",
 
 
 def selected_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                  now: dt.datetime = NOW) -> DataFrame:
-    """The analyzed rows every panel reads, computed once and written.
+                  now: dt.datetime = NOW, columns: list[str] = PANEL_COLUMNS) -> DataFrame:
+    """The analyzed rows that panels read, computed once and written.
+
+    Panels that show no terms leave ``tokens`` out of the columns, so their posts are not segmented.
 
     Window and keyword test store columns, so they run first, against the
     Parquet scan.  Panels then filter on derived columns (label, tokens);
@@ -43,7 +42,7 @@ def selected_rows(spark: SparkSession, tables_dir: str, window: str = "all", key
     """
     analyzed = analyze(spread(chosen_store_rows(spark, tables_dir, window, keyword, now)),
                        store_segmenter(spark, tables_dir))
-    return stage(spark, analyzed.select(*PANEL_COLUMNS), "selected")
+    return stage(spark, analyzed.select(*columns), "selected")
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str, window: str = "all",
@@ -56,7 +55,7 @@ def filter_time_window(spark: SparkSession, tables_dir: str, window: str = "all"
 def search_titles(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                   now: dt.datetime = NOW) -> DataFrame:
     """The window's rows whose title matches ``keyword`` as a case-insensitive regex."""
-    return selected_rows(spark, tables_dir, window, keyword, now).select(*SELECTED_COLUMNS)
+    return selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS)
 
 
 def count_posts(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
@@ -68,32 +67,34 @@ def count_posts(spark: SparkSession, tables_dir: str, window: str = "all", keywo
 def sentiment_kpis(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                    now: dt.datetime = NOW) -> DataFrame:
     """Headline figures: total, positive, negative and their percentages."""
-    return ops.sentiment_kpis(selected_rows(spark, tables_dir, window, keyword, now))
+    return ops.sentiment_kpis(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS))
 
 
 def daily_trend(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                 now: dt.datetime = NOW) -> DataFrame:
     """Selected posts per calendar day and label."""
-    return ops.daily_trend(selected_rows(spark, tables_dir, window, keyword, now))
+    return ops.daily_trend(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS))
 
 
 def label_distribution(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                        now: dt.datetime = NOW) -> DataFrame:
     """Each label's count and share, for the donut chart."""
-    return ops.label_distribution(selected_rows(spark, tables_dir, window, keyword, now))
+    return ops.label_distribution(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS))
 
 
 def detail_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                 now: dt.datetime = NOW, n: int = 20) -> DataFrame:
     """The 20 newest selected posts for the spot-check table."""
-    return ops.detail_rows(selected_rows(spark, tables_dir, window, keyword, now), n)
+    newest = chosen_store_rows(spark, tables_dir, window, keyword, now).orderBy(
+        F.desc_nulls_last("created_at"), "article_id", "day").limit(n)
+    return ops.detail_rows(analyze(newest, store_segmenter(spark, tables_dir)), n)
 
 
-def keyword_watchlist_kpis(spark: SparkSession, tables_dir: str, keywords: list[str] | None = None,
+def keyword_watchlist_kpis(spark: SparkSession, tables_dir: str, keywords: list[str],
                            window: str = "all", now: dt.datetime = NOW) -> DataFrame:
     """Headline figures for every watched title pattern in one scan."""
     rows = ops.filter_time_window(analyzed_rows(spark, tables_dir), window, now)
-    return ops.keyword_kpis(rows, DEFAULT_WATCHLIST if keywords is None else keywords)
+    return ops.keyword_kpis(rows, keywords)
 
 
 def ticker_mentions_daily(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
@@ -105,7 +106,7 @@ def ticker_mentions_daily(spark: SparkSession, tables_dir: str, window: str = "a
 def author_activity(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
                     now: dt.datetime = NOW) -> DataFrame:
     """Per author: posts, positive and negative posts, first and last post time."""
-    return ops.author_activity(selected_rows(spark, tables_dir, window, keyword, now))
+    return ops.author_activity(selected_rows(spark, tables_dir, window, keyword, now, [*SELECTED_COLUMNS, "author"]))
 
 
 # ---------------------------------------------------------------------------

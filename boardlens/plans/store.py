@@ -9,6 +9,7 @@ read-only, and then run the same job against that table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,7 @@ def expire_exact(spark: SparkSession, table: str, as_of: dt.date, keep: int = RE
         return expire_days(spark, table, as_of, keep, exact=True).withColumn("error", F.lit(None).cast("string"))
     except Exception as exc:
         day = as_of - dt.timedelta(days=keep)
+        logging.getLogger(__name__).exception("day %s could not be removed from %s", day, table)
         return spark.createDataFrame([(day, None, str(exc)[:500])], "day date, n_rows bigint, error string")
 
 
@@ -136,8 +138,8 @@ def expire_old_days(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF
 
 
 def expire_exact_day(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Drop only the store day exactly seven days before as_of."""
-    return expire_exact(spark, working_store(spark, tables_dir), as_of).select("day", "n_rows")
+    """Drop only the store day exactly seven days before as_of; a failed removal is logged and gives no row."""
+    return expire_exact(spark, working_store(spark, tables_dir), as_of).where("error is null").select("day", "n_rows")
 
 
 # ---------------------------------------------------------------------------

@@ -145,3 +145,22 @@ def test_nearest_year_option_at_the_year_boundary(spark):
     nearest = [r.x for r in df.select(list_date(F.col("d"), F.col("t"), nearest_year=True).alias("x")).collect()]
     assert literal == [dt.date(2027, 12, 31), dt.date(2026, 1, 1), dt.date(2026, 6, 2), None]
     assert nearest == [dt.date(2026, 12, 31), dt.date(2027, 1, 1), dt.date(2026, 6, 2), dt.date(2024, 2, 29)]
+
+
+def test_text_with_bare_angle_bracket_and_unfinished_markup():
+    """Pages made up for the test, some cut inside markup."""
+    from boardlens.operators.extract import article_page_fields, index_page_fields
+    page = '<div class="r-ent"><div class="title"><a href="/x">TSMC < 900 ?</a></div></div>'
+    assert index_page_fields(page)[1][0]["title"] == "TSMC < 900 ?"
+    for end in ('<span class="x', "</di", "<!-- note", "<a title='a>b"):
+        assert article_page_fields(f'<div id="main-content">body{end}')[2] == "body"
+
+
+def test_times_with_a_line_feed_are_not_times(spark):
+    from pyspark.sql import functions as F
+    from boardlens.functions.crawl import header_time
+    from boardlens.operators.items import parse_item_date, parse_item_time
+    row = spark.range(1).select(
+        parse_item_time(F.lit("2026-06-02 12:34:56\n")), parse_item_date(F.lit("2026-06-02\n")),
+        header_time(F.lit("Tue Jun 2 12:34:56 2026\n")), parse_item_time(F.lit("2026-06-02 12:34:56"))).first()
+    assert list(row)[:3] == [None] * 3 and row[3] is not None

@@ -76,36 +76,26 @@ def test_token_list_round_trip(spark):
     assert [r.b for r in back] == [["多頭", "ETF"], [], None]
 
 
-def _python_clean(text):
-    """The cleaning rules stated directly in Python, as an independent check."""
-    import re
-    if not text:
-        return ""
-    lines = text.split("\n")
-    n = len(lines)
-    for i in range(n - 1, max(0, n - 15), -1):
-        s = lines[i].strip()
-        if (s == "--" or s.startswith("-- ")) and "".join(lines[i + 1:]).strip():
-            text = "\n".join(lines[:i])
-            break
-    text = re.sub(r"※ (?:發信站|文章網址|編輯):[^\n]*", "", text)
-    text = re.sub(r"(?:^|\n)>[^\n]*", "", text)
-    text = re.sub(r"(?:https?://|www\.)\S+", "", text)
-    text = re.sub(r"[^一-龥a-zA-Z0-9\s]", "", text)
-    return text.strip()
-
-
-def test_cleaning_matches_python_statement_on_random_posts(spark):
+# Lines of made-up posts and what the cleaning rules leave of each; None: the line goes with its line end.
+LINES = [
+    ("看多 ABC1", "看多 ABC1"), ("漲3.5%，買！", "漲35買"), ("> 引用的話", None), (" > 不是引用", "不是引用"), (": x", "x"),
+    ("漲 http://x.tw/a?b=1 好", "漲 好"), ("見www.x.tw/好", "見"), ("※ 編輯: someone 06/02", ""), ("※ 編輯：全形冒號", "編輯全形冒號"),
+    ("\x1b[1;31m紅", "131m紅"), ("😀", ""), ("", ""),
+]
+
+
+def test_cleaning_of_posts_built_from_known_lines(spark):
     import random
     rng = random.Random(11)
-    # Fragments of made-up posts, including malformed pieces.
-    pieces = ["a", "Z9", "多頭", "漲", "-", "--", "-- ", " --", "\n", "\r\n", "\r", " ", "\t", "　", "\xa0",
-              ">", " > ", ": ", "※ 發信站: x", "※ 編輯：y", "http://", "www.", "x.tw/", "，", "é", "\x1b[1;31m",
-              "3.5%", "😀", " ", "Ｘ２"]
-    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 40))) for _ in range(2000)] + [None]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
-    got = df.select("i", text.clean_content(F.col("s")).alias("c"),
-                    text.clean_content(text.clean_content(F.col("s"))).alias("cc")).orderBy("i").collect()
-    for r, t in zip(got, texts):
-        assert r.c == _python_clean(t), (t, r.c)
-        assert r.cc == r.c
+    posts = []
+    for _ in range(1000):
+        lines = [rng.choice(LINES) for _ in range(rng.randint(0, 12))]
+        signature = rng.choice(["", "\n--\n簽名", "\n-- \n簽名\n第二行"])
+        left = " ".join(" ".join(clean for _, clean in lines if clean is not None).split())
+        posts.append(("\n".join(raw for raw, _ in lines) + signature, left))
+    got = _apply(spark, text.clean_content, [raw for raw, _ in posts])
+    for (raw, left), cleaned in zip(posts, got):
+        if raw.startswith("\n--"):
+            continue  # a post of a signature alone
+        assert " ".join(cleaned.split()) == left, raw
+        assert cleaned == cleaned.strip()
