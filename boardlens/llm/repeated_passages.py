@@ -181,9 +181,10 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", window: int = 35
         return pd.DataFrame([(value, 0) if at is None else cut_windows(value, np.asarray(at), window)
                              for value, at in zip(texts, starts)], columns=["text", "removed"])
 
-    joined = keyed.join(repeated.withColumnRenamed("row", "__row"), "__row", "left").withColumn(
-        "__cut", cut(F.col(text), F.col("starts")))
-    return joined.select(*(F.col("__cut.text").alias(c) if c == text else F.col(c) for c in docs.columns),
+    joined = keyed.join(repeated.toDF("__row", "__starts"), "__row", "left").withColumn(
+        "__cut", cut(F.col(text), F.col("__starts")))
+    return joined.select(*(F.col("__cut.text").alias(c) if c == text else F.col(c) for c in docs.columns
+                           if c != "words_removed"),
                          F.col("__cut.removed").alias("words_removed"))
 
 

@@ -37,9 +37,13 @@ def piece_chunks(memory: dict, path: str) -> tuple:
         if model.decode(model.encode(" Ａ  b ")) != " Ａ  b ":
             raise ValueError(f"{path}: the model normalises its input, so words cannot be segmented alone")
         words = re.compile(f"[ {MARKER}]*[^ {MARKER}]+|[ {MARKER}]+").findall
-        # every word starts with a marker, which the model puts back before what it is given
-        memory[path] = model, ChunkTable(lambda text: words(f" {text}"),
-                                         lambda chunks: model.encode([c[1:] for c in chunks], num_threads=1))
+        # every word starts with a marker, which the model puts back before what it is given, unless that is nothing
+        lone = [model.piece_to_id(MARKER)]
+
+        def encode(chunks: list[str]) -> list[list[int]]:
+            return [ids or lone for ids in model.encode([c[1:] for c in chunks], num_threads=1)]
+
+        memory[path] = model, ChunkTable(lambda text: words(f" {text}") if text else [], encode)
     return memory[path]
 
 
