@@ -152,8 +152,12 @@ def classify(docs: DataFrame, trusted: DataFrame, lang: str = "lang", text: str
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that people labelled as good and not toxic."""
-    return docs.join(labels.where("quality = 1 and toxic = 0"), "doc_id", "left_semi")
+    """The documents that people labelled as good and not toxic.
+
+    Labels grow with the documents, so both are shuffled; hashing the labels saves sorting the texts.
+    """
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id").hint("shuffle_hash")
+    return docs.join(good, "doc_id", "left_semi")
 
 
 def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
