@@ -33,11 +33,12 @@ class ChunkTable:
     """Ids of texts, as little-endian unsigned 32-bit integers.
 
     split cuts a text into chunks; encode gives the ids of many chunks.  The table forgets all it
-    knows when it would outgrow MAX_CHUNKS, which costs time and changes no result.
+    knows when it would hold more than most chunks, which costs time and changes no result.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[list[int]]]):
-        self.split, self.encode, self.known = split, encode, {}
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[list[int]]],
+                 most: int = MAX_CHUNKS):
+        self.split, self.encode, self.most, self.known = split, encode, most, {}
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -48,7 +49,7 @@ class ChunkTable:
             missing = [[i for i, ids in enumerate(p) if ids is None] for p in parts]
             new = list({c[i] for c, m in zip(chunks, missing) for i in m})
             if new:
-                if len(self.known) + len(new) > MAX_CHUNKS:
+                if len(self.known) + len(new) > self.most:
                     self.known.clear()
                 self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
             for c, p, m in zip(chunks, parts, missing):

@@ -20,6 +20,7 @@ from boardlens.llm.chunks import ChunkTable, worker_memory
 from boardlens.sources.tables import table_path
 
 MARKER = "▁"
+MAX_WORDS = 300_000  # held by each worker; segmenting a word again is cheap
 
 
 def piece_chunks(memory: dict, path: str) -> tuple:
@@ -43,7 +44,7 @@ def piece_chunks(memory: dict, path: str) -> tuple:
         def encode(chunks: list[str]) -> list[list[int]]:
             return [ids or lone for ids in model.encode([c[1:] for c in chunks], num_threads=1)]
 
-        memory[path] = model, ChunkTable(lambda text: words(f" {text}") if text else [], encode)
+        memory[path] = model, ChunkTable(lambda text: words(f" {text}") if text else [], encode, MAX_WORDS)
     return memory[path]
 
 
