@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from boardlens.llm.chunks import ChunkTable, worker_memory
 from boardlens.sources.tables import table_path
@@ -48,6 +49,19 @@ def piece_chunks(memory: dict, path: str) -> tuple:
     return memory[path]
 
 
+def with_column(df: DataFrame, name: str, kind: DataType, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """df with a last column that make gives for some hundred rows at a time, so that long texts need little memory."""
+    rest = [c for c in df.columns if c != name]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                yield pa.RecordBatch.from_arrays([*map(part.column, rest), make(part)], names=[*rest, name])
+
+    return df.mapInArrow(add, StructType([*(df.schema[c] for c in rest), StructField(name, kind)]))
+
+
 def encode_pieces(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add each text's piece ids, without begin or end ids, as an array; a null or empty text has none.
 
@@ -55,33 +69,31 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", ids: str =
     """
     memory = worker_memory(df.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(part: pa.RecordBatch) -> pa.Array:
         _, table = piece_chunks(memory.value, model_path)
-        for texts in batches:
-            yield pd.Series([np.frombuffer(x, "<i4") for x in table.ids(texts)], dtype=object)
+        found = table.ids(part.column(text).to_pylist())
+        ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
-    return df.withColumn(ids, encode(F.col(text)))
+    return with_column(df, ids, ArrayType(IntegerType()), encode)
 
 
 def decode_pieces(df: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that each array of piece ids stands for; a null array gives an empty text."""
     memory = worker_memory(df.sparkSession)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(part: pa.RecordBatch) -> pa.Array:
         model, _ = piece_chunks(memory.value, model_path)
-        for arrays in batches:
-            yield pd.Series([model.decode([] if x is None else x.tolist()) for x in arrays], dtype=object)
+        return pa.array([model.decode(x or []) for x in part.column(ids).to_pylist()], pa.string())
 
-    return df.withColumn(text, decode(F.col(ids)))
+    return with_column(df, text, StringType(), decode)
 
 
 def piece_digests(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Per document the number of piece ids, and digests of the ids and of the text decoded from them."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    both = decode_pieces(encode_pieces(docs, model_path), model_path)
+    both = decode_pieces(encode_pieces(docs, model_path).drop("text"), model_path)
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
