@@ -6,6 +6,10 @@ repeats its chunks, so each distinct one is segmented once and the ids are put
 together by position.  The table of chunks lives in a dictionary that outlives
 the task: Spark keeps a broadcast value in each Python worker, so later tasks
 there find the words that earlier ones met.
+
+Tokenizer patterns also end a run of letters where punctuation follows, so a word
+and the punctuation after it are separate chunks, and "end", "end." and "end," are
+segmented once.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from boardlens.llm.words import in_pieces
 
 # Unicode's White_Space property, which tokenizer patterns call \s; Python's own \s has four control characters more.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PUNCTUATION = r"!-/:-@\[-`{-~"
 MAX_CHUNKS = 1_000_000
 
 
@@ -62,6 +68,7 @@ class ChunkTable:
 def tokenizer_chunks(memory: dict, path: str) -> ChunkTable:
     """The chunk table of a ``tokenizers`` file whose tokens start at white space or leave it out.
 
+    Its tokens must not hold a letter together with punctuation after it.
     Strings of special tokens inside a text are ordinary text.
     """
     if path not in memory:
@@ -75,21 +82,24 @@ def tokenizer_chunks(memory: dict, path: str) -> ChunkTable:
         def ids(text: str) -> list[int]:
             return tokenizer.encode(text, add_special_tokens=False).ids
 
-        # Most chunks are a word of ASCII letters.  These reach the model as they are, but for the letter that
-        # stands for a space and for their case, so they can skip the costly steps before it.
+        # Most chunks are a word of Latin letters.  These reach the model as they are, but for the symbols that
+        # stand for their bytes and for their case, so they can skip the costly steps before it.
         model = Tokenizer(tokenizer.model)
-        blank = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         no_case, no_space = ids("A") == ids("a"), ids(" \n a") == ids("a")
-        plain = re.compile(" ?[A-Za-z]+").fullmatch
-        find = re.compile(f"[^{WHITE_SPACE}]+" if no_space else f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
+        symbols = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c + "a")[0][0][:-1]
+                   for c in [" ", *re.findall(f"[{LETTERS}]", "".join(map(chr, range(128, 256))))]}
+        plain = re.compile(f" ?[{LETTERS}]+").fullmatch
+        space = "" if no_space else f"[{WHITE_SPACE}]*"
+        find = re.compile(f"{space}[{LETTERS}]++(?![^{WHITE_SPACE}{PUNCTUATION}])|{space}[^{WHITE_SPACE}]+"
+                          + ("" if no_space else f"|[{WHITE_SPACE}]+")).findall
 
         def split(text: str) -> list[str]:
             return find(text.lower() if no_case and text.isascii() else text)
 
         def encode(chunks: list[str]) -> Iterable[list[int]]:
             is_plain = [bool(plain(c)) for c in chunks]
-            words = [c.replace(" ", blank) for c, p in zip(chunks, is_plain) if p]
-            found = iter(model.encode_batch_fast([w.lower() for w in words] if no_case else words, add_special_tokens=False))
+            words = [(c.lower() if no_case else c).translate(symbols) for c, p in zip(chunks, is_plain) if p]
+            found = iter(model.encode_batch_fast(words, add_special_tokens=False))
             rest = [c for c, p in zip(chunks, is_plain) if not p]
             others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
             return (next(found if p else others).ids for p in is_plain)
