@@ -17,36 +17,31 @@ from pyspark.sql import functions as F
 
 from boardlens.functions.crawl import (article_id_from_url, default_push_count, header_time, list_date,
                                        resolve_url)
-from boardlens.operators.items import accepted, validate_items
+from boardlens.operators.items import validate_items
 from boardlens.sources.store import stage
 
-# Crawl runs are one row per collection run; more than this is not a run table.
-MAX_CRAWL_RUNS = 1_000_000
-# Depth bound of the walk (index pages per crawl) and of the recursive query's rows.
-MAX_WALK_DEPTH = 100_000
-MAX_WALK_ROWS = 1_000_000_000
+
+def first_fetches(pages: DataFrame, host: str) -> DataFrame:
+    """``crawl_id``, ``url`` and ``page_id`` of the earliest fetch of each URL of ``host`` within a crawl."""
+    return on_host(pages, host).groupBy("crawl_id", "url").agg(
+        F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking its row count; larger inputs take a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def on_host(pages: DataFrame, host: str) -> DataFrame:
+    return pages.where(F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))) == host.lower())
 
 
-def crawl_targets(runs: DataFrame) -> DataFrame:
-    return bounded_broadcast(runs.select("crawl_id", "target_day"), MAX_CRAWL_RUNS)
+def keep_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pages whose ``page_id`` is wanted; a shuffled hash semi-join moves their HTML once and never sorts it."""
+    return pages.join(wanted.select("page_id").hint("shuffle_hash"), "page_id", "left_semi")
 
 
 def scan_board_pages(pages: DataFrame, host: str) -> DataFrame:
     """Pages of ``host`` (any case), keeping the earliest fetch of each URL within a crawl.
 
-    The earliest fetch is found on key columns alone; pages are then kept by
-    ``page_id`` with a shuffled hash semi-join, so the HTML is moved once and
-    never sorted.
+    The earliest fetch is found on key columns alone.
     """
-    on_host = pages.where(F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))) == host.lower())
-    first = on_host.groupBy("crawl_id", "url").agg(
-        F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    return on_host.join(first.select("page_id").hint("shuffle_hash"), "page_id", "left_semi")
+    return keep_pages(on_host(pages, host), first_fetches(pages, host))
 
 
 def index_rows(parsed_index: DataFrame) -> DataFrame:
@@ -62,7 +57,7 @@ def linked_rows(rows: DataFrame) -> DataFrame:
 
 
 def with_list_dates(rows: DataFrame, runs: DataFrame, nearest_year: bool = False) -> DataFrame:
-    dated = rows.join(crawl_targets(runs), "crawl_id", "left")
+    dated = rows.join(runs.select("crawl_id", "target_day"), "crawl_id", "left")
     return dated.withColumn("list_date", list_date(F.col("date_text"), F.col("target_day"), nearest_year))
 
 
@@ -71,7 +66,7 @@ def page_frontier(parsed_index: DataFrame, runs: DataFrame, nearest_year: bool =
 
     The test runs over the page's row array, so it needs no grouping shuffle.
     """
-    p = parsed_index.join(crawl_targets(runs), "crawl_id", "left")
+    p = parsed_index.join(runs.select("crawl_id", "target_day"), "crawl_id", "left")
     newer = F.exists("rows", lambda r: r["has_link"]
                      & (list_date(r["date_text"], F.col("target_day"), nearest_year) >= F.col("target_day")))
     follow = F.coalesce(newer, F.lit(False)) & F.col("prev_href").isNotNull()
@@ -81,8 +76,8 @@ def page_frontier(parsed_index: DataFrame, runs: DataFrame, nearest_year: bool =
 
 @contextmanager
 def _recursion_limits(spark: SparkSession):
-    keys = {"spark.sql.cteRecursionLevelLimit": str(MAX_WALK_DEPTH),
-            "spark.sql.cteRecursionRowLimit": str(MAX_WALK_ROWS)}
+    # Without limits: the list of visited pages ends every walk.
+    keys = {"spark.sql.cteRecursionLevelLimit": "-1", "spark.sql.cteRecursionRowLimit": "-1"}
     before = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)
@@ -150,14 +145,12 @@ def assemble_items(target_rows: DataFrame, bodies: DataFrame) -> DataFrame:
 
 def crawl_coverage(runs: DataFrame, scope: DataFrame, target_rows: DataFrame, items: DataFrame) -> DataFrame:
     """Per crawl run: pages walked, target rows, items, valid items and target rows lost."""
-    def per_crawl(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("crawl_id").agg(F.count(F.lit(1)).alias(name))
-
-    valid = accepted(validate_items(items))
+    rows = F.count(F.lit(1))
+    valid = F.count_if(F.col("reject_reason").isNull())
     out = runs.select("crawl_id", "target_day", F.col("finished_at").isNull().alias("stopped"))
-    for df, name in ((scope, "index_pages"), (target_rows, "target_rows"), (items, "items"),
-                     (valid, "valid_items")):
-        out = out.join(per_crawl(df, name), "crawl_id", "left")
+    for df, figures in ((scope, [rows.alias("index_pages")]), (target_rows, [rows.alias("target_rows")]),
+                        (validate_items(items), [rows.alias("items"), valid.alias("valid_items")])):
+        out = out.join(df.groupBy("crawl_id").agg(*figures), "crawl_id", "left")
     counts = ["index_pages", "target_rows", "items", "valid_items"]
     out = out.select("crawl_id", "target_day", "stopped", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
     return out.withColumn("missing", F.col("target_rows") - F.col("items"))

@@ -66,23 +66,15 @@ def count_posts(df: DataFrame) -> DataFrame:
 
 
 def keyword_kpis(df: DataFrame, keywords: list[str]) -> DataFrame:
-    """Headline figures per keyword in a single pass: one conditional count per keyword, then unpivoted."""
-    distinct = list(dict.fromkeys(keywords))
-    if not distinct:
-        return df.sparkSession.createDataFrame(
-            [], "keyword string, total bigint, positive bigint, negative bigint, "
-                "positive_pct double, negative_pct double")
-    aggs = []
-    for i, kw in enumerate(distinct):
-        total, pos, neg = _kpi_exprs(title_matches(kw))
-        aggs += [total.alias(f"t{i}"), pos.alias(f"p{i}"), neg.alias(f"n{i}")]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(kw).alias("keyword"), F.col(f"t{i}").alias("total"),
-                 F.col(f"p{i}").alias("positive"), F.col(f"n{i}").alias("negative"))
-        for i, kw in enumerate(distinct)
-    ])).alias("r")
-    return with_percentages(wide.select(rows).select("r.*"))
+    """Headline figures per keyword: every post names the keywords its title matches, and these are counted."""
+    watched = df.sparkSession.createDataFrame([(k,) for k in dict.fromkeys(keywords)], "keyword string")
+    title = F.col("title")
+    matching = F.filter(F.lit(keywords).cast("array<string>"), lambda k: (k == "") | F.coalesce(
+        F.rlike(title, F.concat(F.lit("(?iu)"), k)), F.lit(False)))
+    found = df.select("sentiment_label", F.explode(F.array_distinct(matching)).alias("keyword"))
+    total, pos, neg = _kpi_exprs(F.lit(True))
+    counts = found.groupBy("keyword").agg(total.alias("total"), pos.alias("positive"), neg.alias("negative"))
+    return with_percentages(watched.join(counts, "keyword", "left").fillna(0, ["total", "positive", "negative"]))
 
 
 def daily_trend(df: DataFrame) -> DataFrame:

@@ -85,16 +85,17 @@ def unique_deliveries(items: DataFrame) -> DataFrame:
 
 def collapse_versions(valid: DataFrame) -> DataFrame:
     """One row per key: last title and push count, first of everything else, sequence range and version count."""
-    versions = unique_deliveries(valid)
-    agg = versions.groupBy(*KEY).agg(
+    # Repeats are exact copies, so only the count has to leave them out; it reads no post bodies.
+    counts = valid.select(*KEY, "ingest_seq").distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_versions"))
+    agg = valid.groupBy(*KEY).agg(
         F.max_by(F.struct(*LAST_WINS), "ingest_seq").alias("last"),
         F.min_by(F.struct(*FIRST_WINS), "ingest_seq").alias("first"),
         F.min("ingest_seq").alias("first_seq"),
         F.max("ingest_seq").alias("last_seq"),
-        F.count(F.lit(1)).alias("n_versions"),
     )
-    return agg.select("article_id", "last.title", "first.author", "first.created_at", "last.push_count",
-                      "first.url", "first.content", "day", "first_seq", "last_seq", "n_versions")
+    return agg.join(counts, KEY).select(
+        "article_id", "last.title", "first.author", "first.created_at", "last.push_count", "first.url",
+        "first.content", "day", "first_seq", "last_seq", "n_versions")
 
 
 def merge_into_store(stored: DataFrame, valid: DataFrame) -> DataFrame:
@@ -105,6 +106,7 @@ def merge_into_store(stored: DataFrame, valid: DataFrame) -> DataFrame:
     ``ingest_seq`` and ignored at or below their key's stored ``last_seq``.
     Because a stored row wins every tie and precedes every item for the
     first-wins fields, that rule needs no join: a stale item can never win.
+    Items that share an ``ingest_seq`` are ordered by title and push count.
 
     Besides the store columns the result carries ``_stored`` (the key was
     stored before), ``_changed`` (title or push count differ from the stored
@@ -119,7 +121,7 @@ def merge_into_store(stored: DataFrame, valid: DataFrame) -> DataFrame:
     agg = s.unionByName(i).groupBy(*KEY).agg(
         F.max("_stored").alias("_stored"),
         F.min("_stored").alias("_item_free"),
-        F.max_by(F.struct(*LAST_WINS), F.struct("_last", "_stored")).alias("last"),
+        F.max_by(F.struct(*LAST_WINS), F.struct("_last", "_stored", *LAST_WINS)).alias("last"),
         F.max_by(F.struct(*LAST_WINS), F.col("_stored")).alias("before"),
         F.min_by(F.struct(*FIRST_WINS), first_order).alias("first"),
         F.min_by(F.col("_first"), first_order).alias("first_seq"),

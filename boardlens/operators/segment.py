@@ -4,12 +4,11 @@ At each position the longest dictionary word starting there wins; failing
 that a maximal run of ASCII letters and digits; failing that the single
 non-whitespace character.  Tokens shorter than two characters are dropped.
 
-Dictionaries compile to one regular expression shaped as a prefix trie, so
-matching at a position costs the length of the longest word rather than the
-size of the dictionary; optional suffixes are greedy, so the longest word
-wins.  It runs inside the JVM.  Dictionaries too large to embed in a plan go
-through an Arrow-batched pandas UDF that looks words up in a broadcast set;
-both give identical tokens.
+There are two methods with identical tokens, and the caller picks one.  By
+default the dictionary compiles to one regular expression, shaped as a prefix
+trie, that runs inside the JVM.  Java tries the alternatives at a position in
+turn, so its cost grows with the dictionary; for a general-purpose one,
+``lookup`` finds words in a broadcast set from an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -23,11 +22,6 @@ from pyspark.sql import types as T
 
 from boardlens.functions.text import WS, keep_long_tokens
 
-# Largest dictionary compiled into one regular expression.
-REGEX_WORD_LIMIT = 50_000
-# Largest dictionary shipped to executors at all (a full general-purpose lexicon is ~350k words).
-BROADCAST_WORD_LIMIT = 2_000_000
-
 _REGEX_META = set("\\^$.|?*+()[]{}")
 
 
@@ -63,16 +57,8 @@ def segmentation_pattern(words: list[str]) -> str:
     return "(" + "|".join(alternatives) + ")"
 
 
-def dictionary_words(dictionary: DataFrame, limit: int = BROADCAST_WORD_LIMIT) -> list[str]:
-    """Collect the dictionary's words after checking that their number is bounded."""
-    rows = dictionary.select("word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dictionary has more than the {limit} words that can be shipped to executors")
-    return [r.word for r in rows]
-
-
 def segment_regex(text: Column, words: list[str]) -> Column:
-    """Native segmentation for dictionaries of up to ``REGEX_WORD_LIMIT`` words."""
+    """Native segmentation by one regular expression."""
     return keep_long_tokens(F.regexp_extract_all(text, F.lit(segmentation_pattern(words)), 1))
 
 
@@ -118,10 +104,7 @@ def segment_udf(spark: SparkSession, words: list[str]):
     return segment_batches
 
 
-def segmenter(spark: SparkSession, dictionary: DataFrame, force_udf: bool = False):
-    """Pick the segmentation path for a dictionary and return a Column -> Column function."""
-    words = dictionary_words(dictionary)
-    if len(words) <= REGEX_WORD_LIMIT and not force_udf:
-        return lambda c: segment_regex(c, words)
-    udf = segment_udf(spark, words)
-    return lambda c: udf(c)
+def segmenter(spark: SparkSession, dictionary: DataFrame, lookup: bool = False):
+    """A Column -> Column function that segments by the dictionary; ``lookup`` suits large dictionaries."""
+    words = [r.word for r in dictionary.select("word").collect()]
+    return segment_udf(spark, words) if lookup else lambda c: segment_regex(c, words)

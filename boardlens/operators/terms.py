@@ -2,8 +2,8 @@
 
 Counts are occurrences over the selected posts.  Tokens are exploded and
 counted with partial aggregation, so a very common term is combined inside
-each task before the shuffle.  Stop words are a bounded list: matched as an
-array literal when small, by a broadcast anti-join beyond that.
+each task before the shuffle.  Stop words leave by an anti-join, whatever the
+length of the list; Spark broadcasts a short one.
 
 Normalization merges case variants and simple plurals under the commonest
 spelling.  Collocations score adjacent pairs with Dunning's log-likelihood
@@ -12,72 +12,46 @@ ratio and promote strong pairs to two-word terms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardlens.functions.text import is_all_digits
-from boardlens.operators.crawl import bounded_broadcast
 from boardlens.sources.store import stage
 
-# Stop lists up to this size are inlined into the plan as an array literal.
-INLINE_STOPWORDS = 1_000
-# Stop lists up to this size are broadcast for the anti-join; larger ones are shuffled.
-BROADCAST_STOPWORDS = 5_000_000
 # Dunning score above which an adjacent pair becomes a term.
 COLLOCATION_THRESHOLD = 30.0
 LOG_FLOOR = 1e-10
-# Misra-Gries counters per summary: estimates are within N / (k + 1) of the exact count.
-SUMMARY_COUNTERS = 1000
-
+# Terms the approximate count keeps track of; its error is below 3.5 / this number of all occurrences.
+TRACKED_TERMS = 10_000
 
-class StopWords:
-    """Lower-cased stop words, inlined when few and joined against otherwise."""
 
-    def __init__(self, words: DataFrame):
-        self.table = words.select(F.lower("word").alias("stop")).distinct()
-        rows = self.table.limit(INLINE_STOPWORDS + 1).collect()
-        self.inline = [r.stop for r in rows] if len(rows) <= INLINE_STOPWORDS else None
+def stop_table(words: DataFrame) -> DataFrame:
+    """Distinct lower-cased stop words in a column ``stop``."""
+    return words.select(F.lower("word").alias("stop")).distinct()
 
-    def is_stop(self, token: Column) -> Column:
-        if self.inline is None:
-            raise ValueError("stop list too large to inline; use drop_from")
-        return F.array_contains(F.lit(self.inline).cast("array<string>"), F.lower(token))
 
-    def drop_from(self, df: DataFrame, col: str = "term") -> DataFrame:
-        """Rows of ``df`` whose ``col`` is not a stop word, ignoring case."""
-        if self.inline is not None:
-            return df.where(~self.is_stop(F.col(col)))
-        stop = bounded_broadcast(self.table, BROADCAST_STOPWORDS)
-        return df.join(stop, F.lower(F.col(col)) == stop["stop"], "left_anti")
+def drop_stopwords(df: DataFrame, stop: DataFrame, col: str = "term") -> DataFrame:
+    """Rows of ``df`` whose ``col`` is not a stop word, ignoring case."""
+    return df.join(stop, F.lower(F.col(col)) == stop["stop"], "left_anti")
 
 
-def remove_stopwords(rows: DataFrame, stop: StopWords) -> DataFrame:
+def remove_stopwords(rows: DataFrame, stop: DataFrame) -> DataFrame:
     """Each row's tokens without stop words; order and repeats kept, null stays null."""
-    if stop.inline is not None:
-        return rows.withColumn("tokens", F.filter("tokens", lambda t: ~stop.is_stop(t)))
     # Written once, so both branches below see the same row ids even if a task is recomputed.
     keyed = stage(rows.sparkSession, rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
     exploded = keyed.select("_row", F.posexplode("tokens").alias("_pos", "term"))
-    kept = stop.drop_from(exploded).groupBy("_row").agg(
+    kept = drop_stopwords(exploded, stop).groupBy("_row").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "term"))), lambda x: x["term"]).alias("_kept"))
     joined = keyed.join(kept, "_row", "left")
     empty = F.array().cast("array<string>")
-    return joined.withColumn("tokens", F.when(F.col("tokens").isNull(), F.lit(None))
-                             .otherwise(F.coalesce("_kept", empty))).drop("_row", "_kept")
-
-
-def kept_terms(rows: DataFrame, stop: StopWords, keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per kept token occurrence: digits-only tokens and stop words dropped."""
-    exploded = rows.select(*keys, F.explode("tokens").alias("term"))
-    return stop.drop_from(exploded.where(~is_all_digits(F.col("term"))))
+    return joined.withColumn(
+        "tokens", F.when(F.col("tokens").isNotNull(), F.coalesce("_kept", empty))).drop("_row", "_kept")
 
 
-def term_counts(rows: DataFrame, stop: StopWords, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Occurrences of each exact term (per ``keys``)."""
-    return kept_terms(rows, stop, keys).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
+def term_counts(rows: DataFrame, stop: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences of each exact term (per ``keys``), without digits-only tokens and stop words."""
+    terms = rows.select(*keys, F.explode("tokens").alias("term")).where(~is_all_digits(F.col("term")))
+    return drop_stopwords(terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n")), stop)
 
 
 def _drop_last(c: Column) -> Column:
@@ -127,7 +101,7 @@ def dunning_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
     return F.when((total <= c1) | (total <= c2), F.lit(0.0)).otherwise(-2 * s)
 
 
-def collocations(rows: DataFrame, stop: StopWords, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
+def collocations(rows: DataFrame, stop: DataFrame, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
     """Final word-cloud frequencies: words and promoted two-word terms with ``n > 0``.
 
     The selected tokens and their counts feed several branches (totals, word
@@ -149,10 +123,11 @@ def collocations(rows: DataFrame, stop: StopWords, threshold: float = COLLOCATIO
     pairs = F.when(size >= 2, F.zip_with(F.slice(tokens, 1, size - 1), F.slice(tokens, 2, size - 1),
                                          lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
     adjacent = rows.select(F.explode(pairs).alias("p")).select("p.a", "p.b")
-    adjacent = stop.drop_from(stop.drop_from(adjacent, "a"), "b")
+    adjacent = adjacent.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    adjacent = drop_stopwords(drop_stopwords(adjacent, stop, "a"), stop, "b")
     pair_rows = adjacent.select(F.lower("a").alias("la"), F.lower("b").alias("lb"),
-                                F.concat_ws(" ", "a", "b").alias("spelling"))
-    pair_counts = commonest(pair_rows.withColumn("one", F.lit(1)), ["la", "lb"], n="one")
+                                F.concat_ws(" ", "a", "b").alias("spelling"), "n")
+    pair_counts = commonest(pair_rows, ["la", "lb"])
     l1 = lookup.select(F.col("lower").alias("la"), F.col("std").alias("std1"), F.col("c").alias("c1"))
     l2 = lookup.select(F.col("lower").alias("lb"), F.col("std").alias("std2"), F.col("c").alias("c2"))
     scored = pair_counts.join(l1, "la").join(l2, "lb").withColumn(
@@ -176,43 +151,15 @@ def top_k(counts: DataFrame, k: int) -> DataFrame:
                       (F.col("n") / F.max("n").over(whole)).alias("weight"))
 
 
-def _reduce_summary(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for pdf in batches:
-            for t, c in pdf["term"].value_counts().items():
-                counts[t] = counts.get(t, 0) + int(c)
-            if len(counts) > 4 * k:
-                counts = _reduce_summary(counts, k)
-        counts = _reduce_summary(counts, k)
-        if counts:
-            yield pd.DataFrame({"term": pd.Series(list(counts.keys()), dtype=object),
-                                "n": pd.Series(list(counts.values()), dtype="int64")})
-    return summarize
-
-
-def approx_top_terms(rows: DataFrame, stop: StopWords, k: int = 80, counters: int = SUMMARY_COUNTERS) -> DataFrame:
-    """Heavy hitters from mergeable Misra-Gries summaries: each task emits at most ``counters`` terms.
+def approx_top_terms(rows: DataFrame, stop: DataFrame, k: int = 80, tracked: int = TRACKED_TERMS) -> DataFrame:
+    """The ``k`` most frequent terms from a frequent-items sketch per task, merged; the vocabulary is never shuffled.
 
-    Summaries are added per term and reduced once more by the
-    ``(counters + 1)``-th largest sum, so every estimate undercounts by at
-    most ``N / (counters + 1)`` and terms never seen are never reported.
+    Estimates differ from exact counts by at most ``3.5 / tracked`` of all
+    occurrences, and terms never seen are never reported.
     """
-    terms = kept_terms(rows, stop)
-    partial = terms.mapInPandas(_summaries(counters), "term string, n long")
-    summed = stage(rows.sparkSession, partial.groupBy("term").agg(F.sum("n").alias("n")), "summaries")
-    cut_row = summed.orderBy(F.col("n").desc()).limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("m"), F.min("n").alias("low")).first()
-    cut = cut_row["low"] if cut_row["m"] > counters else 0
-    estimates = summed.select("term", (F.col("n") - F.lit(cut)).alias("n")).where(F.col("n") > 0)
-    return top_k(estimates, k)
+    terms = rows.select(F.explode("tokens").alias("term")).where(~is_all_digits(F.col("term")))
+    top = drop_stopwords(terms, stop).agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
+    return top_k(top.select(F.inline("top")).select(F.col("item").alias("term"), F.col("count").alias("n")), k)
 
 
 def top_terms_per_group(counts: DataFrame, keys: list[str], k: int) -> DataFrame:

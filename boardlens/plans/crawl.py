@@ -73,19 +73,21 @@ def pages_in_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 class CrawlPlan:
     """The collection steps of a set of crawls, sharing one parse of the index pages."""
 
-    def __init__(self, spark: SparkSession, pages: DataFrame, runs: DataFrame, nearest_year: bool = False):
+    def __init__(self, spark: SparkSession, pages: DataFrame, runs: DataFrame, host: str = BOARD_HOST,
+                 nearest_year: bool = False):
         from boardlens.sources.store import stage
         self.spark, self.runs = spark, runs
-        self.pages = pages
-        self.parsed = stage(spark, parse_index_pages(pages), "index-pages")
+        self.pages, self.host = pages, host
+        self.parsed = stage(spark, parse_index_pages(ops.scan_board_pages(pages, host)), "index-pages")
         self.rows = ops.index_rows(self.parsed)
         self.scope = ops.pages_in_scope(ops.page_frontier(self.parsed, runs, nearest_year))
         self.target = ops.target_day_rows(self.rows, self.scope, runs, nearest_year)
 
     def bodies(self) -> DataFrame:
         """Article bodies of the pages that target rows point at; other article pages are never parsed."""
-        wanted = self.pages.join(self.target.select("crawl_id", "url").distinct(), ["crawl_id", "url"], "left_semi")
-        return ops.article_bodies(parse_article_pages(wanted))
+        wanted = ops.first_fetches(self.pages, self.host).join(
+            self.target.select("crawl_id", "url").distinct(), ["crawl_id", "url"], "left_semi")
+        return ops.article_bodies(parse_article_pages(ops.keep_pages(self.pages, wanted)))
 
     def items(self) -> DataFrame:
         return ops.assemble_items(self.target, self.bodies())
@@ -95,11 +97,11 @@ def crawl_plan(spark: SparkSession, tables_dir: str, crawl_ids: list[int] | None
                host: str = BOARD_HOST, nearest_year: bool = False) -> CrawlPlan:
     """The collection steps of the chosen crawls; ``nearest_year`` reads list dates across a year boundary."""
     runs = _runs(spark, tables_dir)
-    pages = _pages(spark, tables_dir, host)
+    pages = read_table(spark, tables_dir, "board_pages")
     if crawl_ids is not None:
         runs = runs.where(F.col("crawl_id").isin(crawl_ids))
         pages = pages.where(F.col("crawl_id").isin(crawl_ids))
-    return CrawlPlan(spark, pages, runs, nearest_year)
+    return CrawlPlan(spark, pages, runs, host, nearest_year)
 
 
 def select_target_day_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Dashboard queries: the time window and title search, then one panel each.
 
-Every panel reads ``selected_rows``: store rows filtered by window and
-keyword, which test store columns and so reach the Parquet scan, then
-analyzed once and written for the panels to share.
+Panels read store rows filtered by window and keyword, which test store
+columns and so reach the Parquet scan, and then analyzed; or the rows of a
+table analyzed before.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from boardlens.operators import dashboard as ops
 from boardlens.operators.analyze import analyze
 from boardlens.plans.defaults import NOW
-from boardlens.plans.enrich import ANALYZED_SQL, analyzed_rows, store_segmenter
+from boardlens.plans.enrich import ANALYZED_SQL, store_segmenter
 from boardlens.sources.store import stage
 from boardlens.sources.tables import read_table, spread
 
@@ -29,84 +29,92 @@ def chosen_store_rows(spark: SparkSession, tables_dir: str, window: str = "all",
     return ops.search_titles(ops.filter_time_window(store, window, now), keyword)
 
 
-def selected_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                  now: dt.datetime = NOW, columns: list[str] = PANEL_COLUMNS) -> DataFrame:
-    """The analyzed rows that panels read, computed once and written.
+def selection(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
+              now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
+    """The window's and keyword's rows with their analysis, lazily: only the columns a panel reads are computed.
+
+    Every panel job takes an ``analyzed`` table, such as ``enrich`` writes, and then analyzes nothing itself.
+    """
+    if analyzed is not None:
+        return ops.search_titles(ops.filter_time_window(analyzed, window, now), keyword)
+    return analyze(spread(chosen_store_rows(spark, tables_dir, window, keyword, now)),
+                   store_segmenter(spark, tables_dir))
 
-    Panels that show no terms leave ``tokens`` out of the columns, so their posts are not segmented.
 
-    Window and keyword test store columns, so they run first, against the
-    Parquet scan.  Panels then filter on derived columns (label, tokens);
-    reading those from the written copy keeps Spark from pushing such a
-    filter below the analysis and computing the analysis twice.
+def selected_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
+                  now: dt.datetime = NOW, columns: list[str] = PANEL_COLUMNS,
+                  analyzed: DataFrame | None = None) -> DataFrame:
+    """The selection, written for panels that share it or that filter on a derived column (label, tokens).
+
+    Reading those from a written copy keeps Spark from pushing such a filter below the analysis and
+    computing the analysis twice.  Rows of an ``analyzed`` table are stored already and not written again.
     """
-    analyzed = analyze(spread(chosen_store_rows(spark, tables_dir, window, keyword, now)),
-                       store_segmenter(spark, tables_dir))
-    return stage(spark, analyzed.select(*columns), "selected")
+    rows = selection(spark, tables_dir, window, keyword, now, analyzed).select(*columns)
+    return rows if analyzed is not None else stage(spark, rows, "selected")
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str, window: str = "all",
-                       now: dt.datetime = NOW) -> DataFrame:
+                       now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Analyzed rows of the chosen window: all, 24h, 7d or 30d before ``now``, no upper bound."""
-    rows = analyzed_rows(spark, tables_dir)
-    return ops.filter_time_window(rows, window, now).select(*SELECTED_COLUMNS)
+    return selection(spark, tables_dir, window, "", now, analyzed).select(*SELECTED_COLUMNS)
 
 
 def search_titles(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                  now: dt.datetime = NOW) -> DataFrame:
+                  now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """The window's rows whose title matches ``keyword`` as a case-insensitive regex."""
-    return selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS)
+    return selection(spark, tables_dir, window, keyword, now, analyzed).select(*SELECTED_COLUMNS)
 
 
 def count_posts(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                now: dt.datetime = NOW) -> DataFrame:
+                now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Discussion volume: one row with the number of selected posts."""
-    return ops.count_posts(chosen_store_rows(spark, tables_dir, window, keyword, now))
+    return ops.count_posts(selection(spark, tables_dir, window, keyword, now, analyzed))
 
 
 def sentiment_kpis(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                   now: dt.datetime = NOW) -> DataFrame:
+                   now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Headline figures: total, positive, negative and their percentages."""
-    return ops.sentiment_kpis(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS))
+    return ops.sentiment_kpis(selection(spark, tables_dir, window, keyword, now, analyzed))
 
 
 def daily_trend(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                now: dt.datetime = NOW) -> DataFrame:
+                now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Selected posts per calendar day and label."""
-    return ops.daily_trend(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS))
+    return ops.daily_trend(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS, analyzed))
 
 
 def label_distribution(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                       now: dt.datetime = NOW) -> DataFrame:
+                       now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Each label's count and share, for the donut chart."""
-    return ops.label_distribution(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS))
+    return ops.label_distribution(selected_rows(spark, tables_dir, window, keyword, now, SELECTED_COLUMNS, analyzed))
 
 
 def detail_rows(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                now: dt.datetime = NOW, n: int = 20) -> DataFrame:
+                now: dt.datetime = NOW, n: int = 20, analyzed: DataFrame | None = None) -> DataFrame:
     """The 20 newest selected posts for the spot-check table."""
+    if analyzed is not None:
+        return ops.detail_rows(selection(spark, tables_dir, window, keyword, now, analyzed), n)
     newest = chosen_store_rows(spark, tables_dir, window, keyword, now).orderBy(
         F.desc_nulls_last("created_at"), "article_id", "day").limit(n)
     return ops.detail_rows(analyze(newest, store_segmenter(spark, tables_dir)), n)
 
 
 def keyword_watchlist_kpis(spark: SparkSession, tables_dir: str, keywords: list[str],
-                           window: str = "all", now: dt.datetime = NOW) -> DataFrame:
+                           window: str = "all", now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Headline figures for every watched title pattern in one scan."""
-    rows = ops.filter_time_window(analyzed_rows(spark, tables_dir), window, now)
-    return ops.keyword_kpis(rows, keywords)
+    return ops.keyword_kpis(selection(spark, tables_dir, window, "", now, analyzed), keywords)
 
 
 def ticker_mentions_daily(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                          now: dt.datetime = NOW) -> DataFrame:
+                          now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Per day and four-digit ticker code: posts and mentions, and how many of those posts lean each way."""
-    return ops.ticker_mentions_daily(selected_rows(spark, tables_dir, window, keyword, now))
+    return ops.ticker_mentions_daily(selected_rows(spark, tables_dir, window, keyword, now, analyzed=analyzed))
 
 
 def author_activity(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                    now: dt.datetime = NOW) -> DataFrame:
+                    now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Per author: posts, positive and negative posts, first and last post time."""
-    return ops.author_activity(selected_rows(spark, tables_dir, window, keyword, now, [*SELECTED_COLUMNS, "author"]))
+    return ops.author_activity(selection(spark, tables_dir, window, keyword, now, analyzed))
 
 
 # ---------------------------------------------------------------------------

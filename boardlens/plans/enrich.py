@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from boardlens.functions.text import MODEL_INPUT_CHARS, WS
 from boardlens.operators.analyze import analyze, recent_days
+from boardlens.operators.dashboard import newest_rows
 from boardlens.operators.segment import segmenter
 from boardlens.operators.sentiment import lexicon_batch_scorer, model_sentiment
 from boardlens.plans.cleaning import cleaned_sql
@@ -37,8 +38,8 @@ def load_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wordlists.load_stopwords(spark, tables_dir)
 
 
-def store_segmenter(spark: SparkSession, tables_dir: str, force_udf: bool = False):
-    return segmenter(spark, wordlists.load_user_dictionary(spark, tables_dir), force_udf=force_udf)
+def store_segmenter(spark: SparkSession, tables_dir: str, lookup: bool = False):
+    return segmenter(spark, wordlists.load_user_dictionary(spark, tables_dir), lookup=lookup)
 
 
 def analyzed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,10 +91,9 @@ def enrich_recent_posts(spark: SparkSession, tables_dir: str, as_of: dt.date = A
 
 def preview_rows(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, n: int = 5) -> DataFrame:
     """The enrich run's preview: newest five analyzed rows with title, label and score."""
-    from boardlens.operators.dashboard import newest_rows
-    analyzed = enrich_recent_posts(spark, tables_dir, as_of)
-    ranked = newest_rows(analyzed, n)
-    return ranked.select("rank", "title", "sentiment_label", "sentiment_score", "article_id", "day")
+    newest = newest_rows(scan_recent_days(spark, tables_dir, as_of), n)
+    analyzed = analyze(newest.drop("rank"), store_segmenter(spark, tables_dir))
+    return newest_rows(analyzed, n).select("rank", "title", "sentiment_label", "sentiment_score", "article_id", "day")
 
 
 # ---------------------------------------------------------------------------

@@ -15,9 +15,9 @@ from boardlens.operators import items as ops
 from boardlens.plans.store import VALIDATED_SQL
 from boardlens.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch: 65,536 registers per day,
-# so the 2 % tolerance is several standard deviations wide.
-DISTINCT_RSD = 0.005
+# Binary logarithm of the distinct-count sketch's registers per day.  Its relative standard
+# deviation is about 0.4 %, so a tolerance of 2 % is several of them wide.
+SKETCH_SIZE = 16
 
 
 def _validated_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,10 +64,10 @@ def late_item_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("lateness").cast("int").alias("max_lateness")))
 
 
-def approx_daily_volume(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct articles with valid items per day, from a HyperLogLog++ sketch per day."""
+def approx_daily_volume(spark: SparkSession, tables_dir: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct articles with valid items per day, from a HyperLogLog sketch per day."""
     valid = ops.accepted(ops.validate_items(read_table(spark, tables_dir, "post_items")))
-    return valid.groupBy("day").agg(F.approx_count_distinct("article_id", rsd).alias("est_articles"))
+    return valid.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("article_id", size)).alias("est_articles"))
 
 
 # ---------------------------------------------------------------------------

@@ -16,8 +16,8 @@ TOP_TERMS = 80
 DAILY_TOP = 10
 
 
-def stopwords(spark: SparkSession, tables_dir: str) -> ops.StopWords:
-    return ops.StopWords(load_stopwords(spark, tables_dir))
+def stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.stop_table(load_stopwords(spark, tables_dir))
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,41 +27,43 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                now: dt.datetime = NOW) -> DataFrame:
+                now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Occurrences of each exact term over the selected posts, stop words and numbers removed."""
-    return ops.term_counts(selected_rows(spark, tables_dir, window, keyword, now), stopwords(spark, tables_dir))
+    rows = selected_rows(spark, tables_dir, window, keyword, now, analyzed=analyzed)
+    return ops.term_counts(rows, stopwords(spark, tables_dir))
 
 
 def normalize_terms(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                    now: dt.datetime = NOW) -> DataFrame:
+                    now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Term counts with case variants and simple plurals merged under the commonest spelling."""
-    return ops.normalize_terms(term_counts(spark, tables_dir, window, keyword, now))
+    return ops.normalize_terms(term_counts(spark, tables_dir, window, keyword, now, analyzed=analyzed))
 
 
 def collocations(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                 now: dt.datetime = NOW) -> DataFrame:
+                 now: dt.datetime = NOW, analyzed: DataFrame | None = None) -> DataFrame:
     """Word-cloud frequencies: words and strongly associated pairs promoted to terms."""
-    return ops.collocations(selected_rows(spark, tables_dir, window, keyword, now), stopwords(spark, tables_dir))
+    rows = selected_rows(spark, tables_dir, window, keyword, now, analyzed=analyzed)
+    return ops.collocations(rows, stopwords(spark, tables_dir))
 
 
 def top_terms(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-              now: dt.datetime = NOW, k: int = TOP_TERMS) -> DataFrame:
+              now: dt.datetime = NOW, k: int = TOP_TERMS, analyzed: DataFrame | None = None) -> DataFrame:
     """The word cloud's data: the 80 most frequent terms and their relative weights."""
-    return ops.top_k(collocations(spark, tables_dir, window, keyword, now), k)
+    return ops.top_k(collocations(spark, tables_dir, window, keyword, now, analyzed=analyzed), k)
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                     now: dt.datetime = NOW, k: int = TOP_TERMS) -> DataFrame:
-    """The 80 most frequent terms estimated from per-task summaries, never counting the whole vocabulary."""
-    rows = selected_rows(spark, tables_dir, window, keyword, now)
+                     now: dt.datetime = NOW, k: int = TOP_TERMS, analyzed: DataFrame | None = None) -> DataFrame:
+    """The 80 most frequent terms estimated from a sketch, never counting the whole vocabulary."""
+    rows = selected_rows(spark, tables_dir, window, keyword, now, analyzed=analyzed)
     return ops.approx_top_terms(rows, stopwords(spark, tables_dir), k)
 
 
 def term_trend_daily(spark: SparkSession, tables_dir: str, window: str = "all", keyword: str = "",
-                     now: dt.datetime = NOW, k: int = DAILY_TOP) -> DataFrame:
+                     now: dt.datetime = NOW, k: int = DAILY_TOP, analyzed: DataFrame | None = None) -> DataFrame:
     """Each day's ten most frequent normalized terms among the selected posts."""
-    rows = selected_rows(spark, tables_dir, window, keyword, now).where(F.col("created_at").isNotNull())
-    dated = rows.withColumn("trend_day", F.to_date("created_at"))
+    rows = selected_rows(spark, tables_dir, window, keyword, now, analyzed=analyzed)
+    dated = rows.where(F.col("created_at").isNotNull()).withColumn("trend_day", F.to_date("created_at"))
     counts = ops.term_counts(dated, stopwords(spark, tables_dir), keys=("trend_day",))
     normalized = ops.normalize_terms(counts, keys=("trend_day",))
     return ops.top_terms_per_group(normalized, ["trend_day"], k).select("trend_day", "rank", "term", "n")

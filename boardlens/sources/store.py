@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from boardlens.schemas import POST_STORE, STORE_COLUMNS
 from boardlens.session import scratch_path
 
-# A store spans calendar days; this bounds the list of days a job collects.
-MAX_DAYS = 100_000
-
 
 @contextmanager
 def dynamic_overwrite(spark: SparkSession):
@@ -65,12 +62,8 @@ def store_days(spark: SparkSession, table: str) -> list[dt.date]:
 
 
 def distinct_days(df: DataFrame) -> list[dt.date]:
-    """The distinct non-null days of ``df``: a bounded list (calendar days), collected to plan pruning."""
-    days = df.where(F.col("day").isNotNull()).select("day").distinct()
-    rows = days.limit(MAX_DAYS + 1).collect()
-    if len(rows) > MAX_DAYS:
-        raise ValueError("more distinct days than a store can hold")
-    return sorted(r.day for r in rows)
+    """The distinct non-null days of ``df``: one value for each calendar day, so that only their partitions are read."""
+    return sorted(r.day for r in df.where(F.col("day").isNotNull()).select("day").distinct().collect())
 
 
 def stage(spark: SparkSession, rows: DataFrame, name: str = "staged") -> DataFrame:

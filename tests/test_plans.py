@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from boardlens.operators.analyze import recent_days
-from boardlens.plans import cleaning, dashboard, store, terms
+from boardlens.plans import cleaning, crawl, dashboard, store, terms
 from boardlens.sources import store as day_store
 
 
@@ -33,11 +33,22 @@ def test_window_and_keyword_reach_the_scan(spark, sf01):
     assert "created_at" in scan.split("PushedFilters")[1]
 
 
-def test_small_stop_list_is_inlined(spark, sf01):
-    stop = terms.stopwords(spark, sf01)
-    assert stop.inline is not None and "the" in stop.inline
-    plan = _plan(terms.term_counts(spark, sf01))
-    assert "array_contains" in plan and "BroadcastHashJoin" not in plan
+def test_stop_words_leave_by_an_anti_join(spark, sf01):
+    assert "LeftAnti" in _plan(terms.term_counts(spark, sf01))
+
+
+def test_figures_need_no_segmentation(spark, sf01):
+    assert "regexp_extract_all" not in _plan(dashboard.sentiment_kpis(spark, sf01))
+
+
+def test_watchlist_plan_does_not_grow_with_keywords(spark, sf01):
+    few, many = (_plan(dashboard.keyword_watchlist_kpis(spark, sf01, [str(i) for i in range(n)])) for n in (2, 100))
+    assert few.count("\n") == many.count("\n") and many.count("count_if") == few.count("count_if")
+
+
+def test_article_html_is_shuffled_once(spark, sf01):
+    bodies = _plan(crawl.crawl_plan(spark, sf01).bodies())
+    assert sum("html" in line for line in bodies.split("\n") if "FileScan" in line) == 1
 
 
 def test_version_collapse_combines_before_the_shuffle(spark, sf01):

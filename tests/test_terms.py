@@ -122,9 +122,9 @@ def test_approx_top_terms_within_tolerance(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     exact = {r.term: r.n for r in terms.term_counts(spark, tables_dir).collect()}
     total = sum(exact.values())
-    # few counters so that the summary really drops terms here
+    # few tracked terms so that the summary really drops terms here
     rows = selected_rows(spark, tables_dir)
-    approx = ops.approx_top_terms(rows, terms.stopwords(spark, tables_dir), k=80, counters=200).collect()
+    approx = ops.approx_top_terms(rows, terms.stopwords(spark, tables_dir), k=80, tracked=1000).collect()
     assert len(approx) <= 80
     tol = total / 201
     for r in approx:
@@ -138,19 +138,10 @@ def test_approx_top_terms_within_tolerance(spark, request, which):
     assert all(abs(r.n - exact[r.term]) <= 0.001 * total for r in full)
 
 
-def test_large_stop_list_path_agrees(spark, sf01, monkeypatch):
-    rows = selected_rows(spark, sf01).select("article_id", "day", "tokens")
-    small = terms.stopwords(spark, sf01)
-    monkeypatch.setattr(ops, "INLINE_STOPWORDS", 0)
-    large = terms.stopwords(spark, sf01)
-    assert large.inline is None
-    with_nulls = rows.unionByName(spark.createDataFrame([("X", None, None)], rows.schema))
-
-    def keyed(df):
-        return {(r.article_id, r.day): r.tokens for r in df.collect()}
-    assert keyed(ops.remove_stopwords(with_nulls, large)) == keyed(ops.remove_stopwords(with_nulls, small))
-    assert {tuple(r) for r in ops.term_counts(rows, large).collect()} == \
-        {tuple(r) for r in ops.term_counts(rows, small).collect()}
+def test_stop_words_leave_tokens_in_order(spark):
+    rows = spark.createDataFrame([(1, ["b", "The", "a", "b"]), (2, ["the"]), (3, []), (4, None)], "id int, tokens array<string>")
+    stop = ops.stop_table(spark.createDataFrame([("THE",), ("a",), ("A",)], "word string"))
+    assert {r.id: r.tokens for r in ops.remove_stopwords(rows, stop).collect()} == {1: ["b", "b"], 2: [], 3: [], 4: None}
 
 
 def test_empty_selection_gives_empty_typed_results(spark, sf01):
