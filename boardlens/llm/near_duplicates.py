@@ -18,9 +18,13 @@ sets already:
 * only the rest of a list is compared with all others in it, and only across groups,
   by blocks of bounded size.
 
-Before two sets are fetched and compared exactly, their sketches must agree as much
-as those of linked sets do.  A sketch divides all digests into 256 ranges and keeps
-one byte of the smallest in each.
+Before sets are fetched and compared exactly, their sketches must agree as much as
+those of linked sets do.  A sketch divides all digests into 256 ranges and keeps one
+byte of the smallest in each.
+
+Many texts can be just short of the threshold, such as those that wrap one long passage
+in words of their own.  So the last comparison takes a block of sets at once and gives
+only links that connect them, never a row for each pair.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType
 
 from boardlens.llm.steps import written
@@ -39,7 +43,10 @@ from boardlens.sources.tables import table_path
 MINIMA = 16
 RANGES = np.arange(257, dtype=object) << 56
 SKETCH_SHARE = 0.62  # sketches of linked sets agree less than once in a thousand million times
-BLOCK = 512
+BLOCK = 512  # members of a list that are compared at once, at most about as many
+BLOCK_SHINGLES = 1 << 21  # and their shingles
+COLUMNS = 2048
+KEY = ["order", "least"]
 
 
 def sketch(values: np.ndarray) -> bytes:
@@ -84,47 +91,113 @@ def agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left == right) & (left > 0)).sum(-1) >= SKETCH_SHARE * ((left > 0) | (right > 0)).sum(-1)
 
 
-def compare_blocks(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``x``, ``y`` across groups with agreeing sketches, of which one at least is apart from its list's first.
+def dealt_in_blocks(lists: DataFrame, blocks: Column, columns: list[str]) -> DataFrame:
+    """Every list's members, dealt into blocks: a row for each pair of blocks ``a``, ``b``, with arrays of the columns.
+
+    So every two members of a list meet, and no task holds a whole list.
+    """
+    dealt = lists.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn(
+        "with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return dealt.groupBy(*KEY, F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b")).agg(
+        *(F.collect_list(c).alias(c) for c in ["block", *columns]))
+
+
+def members_to_compare(lists: DataFrame, percent: int) -> DataFrame:
+    """Members of lists whose sketch agrees with that of a member of another group: ``order``, ``least`` and ``id``.
 
-    lists has ``order``, ``least``, ``size``, ``id``, ``n``, ``sketch``, ``group`` and ``apart``.  Lists of more than
-    BLOCK members are compared block by block, so no task holds a whole one.
+    lists has ``order``, ``least``, ``size``, ``id``, ``n``, ``sketch``, ``group`` and ``apart``.  Of two members from
+    different groups, one at least is apart from the list's first.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
             for row in batch.itertuples():
-                ids, groups, sizes, apart, blocks = map(np.asarray, (row.ids, row.groups, row.sizes, row.apart, row.blocks))
-                sketches = np.frombuffer(b"".join(row.sketches), np.uint8).reshape(len(ids), -1)
+                ids, groups, sizes, apart, blocks = map(np.asarray, (row.id, row.group, row.n, row.apart, row.block))
+                sketches = np.frombuffer(b"".join(row.sketch), np.uint8).reshape(len(ids), -1)
+                agreeing = np.zeros(len(ids), bool)
                 for i in np.flatnonzero(apart):
-                    other = (groups != groups[i]) & (~apart | (ids > ids[i])) & ((blocks != blocks[i]) | (row.a == row.b))
+                    other = (groups != groups[i]) & ((blocks != blocks[i]) | (row.a == row.b))
                     other &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
                     j = np.flatnonzero(other)
                     j = j[agree(sketches[i], sketches[j])]
-                    found.append(np.stack([np.full(len(j), ids[i]), ids[j]], 1))
-            yield pd.DataFrame(np.concatenate(found) if found else [], columns=["x", "y"], dtype="int64")
-
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = lists.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn(
-        "with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    return (dealt.groupBy("order", "least", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"))
-            .agg(*(F.collect_list(c).alias(name) for c, name in (
-                ("id", "ids"), ("group", "groups"), ("n", "sizes"), ("apart", "apart"), ("block", "blocks"),
-                ("sketch", "sketches")))).where(F.exists("apart", lambda x: x))
-            .mapInPandas(compare, "x long, y long").distinct())
-
-
-def linked_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the candidate pairs ``x``, ``y`` whose sets are similar enough."""
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                    agreeing[j] = True
+                    agreeing[i] |= len(j) > 0
+                found = ids[agreeing]
+                yield pd.DataFrame({"order": np.full(len(found), row.order), "least": np.full(len(found), row.least), "id": found})
+
+    return (dealt_in_blocks(lists, F.ceil(F.col("size") / BLOCK), ["id", "group", "n", "apart", "sketch"])
+            .where(F.exists("apart", lambda x: x)).mapInPandas(compare, "order int, least long, id long").distinct())
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets share, as a square table."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    first = np.append(True, values[1:] != values[:-1])
+    column = np.cumsum(first) - 1
+    shared = np.bincount(column)[column] > 1
+    owners, column = owners[shared], np.cumsum(first[shared]) - 1
+    out = np.zeros((len(sets), len(sets)))
+    for at in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, (at, at + COLUMNS)))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owners[here], column[here] - at] = 1
+        out += holds @ holds.T
+    return out
+
+
+def spanning_links(similar: np.ndarray) -> Iterator[tuple[int, int]]:
+    """As few of the links in a square table as connect all that they connect."""
+    unseen = np.ones(len(similar), bool)
+    for root in range(len(similar)):
+        reached = [root] if unseen[root] else []
+        unseen[root] = False
+        for i in reached:
+            new = np.flatnonzero(similar[i] & unseen)
+            unseen[new] = False
+            reached.extend(new)
+            yield from ((i, j) for j in new)
+
+
+def links_in_lists(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``x``, ``y`` between members of the same list, enough of them to connect all that are linked.
+
+    A block's sets are compared all at once, through the shingles that they share, and no pair is written down
+    but for those links.
+    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                sets = [np.frombuffer(s, np.uint64) for s in row.set]
+                sizes, common = np.array([len(s) for s in sets]), shared_shingles(sets)
+                similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+                found += [(row.id[i], row.id[j]) for i, j in spanning_links(similar)]
+            yield pd.DataFrame(found, columns=["x", "y"], dtype="int64")
+
+    sets = sets_of(docs, members, words).withColumn("n", F.length("set") / 8)
+    members = members.join(sets, "id")
+    blocks = members.groupBy(*KEY).agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    return dealt_in_blocks(members.join(blocks, KEY), F.col("blocks"), ["id", "set"]).mapInPandas(
+        compare, "x long, y long").distinct()
+
+
+def sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id`` and sorted ``set`` of the texts whose ``id`` is among ids."""
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in in_pieces(batch, 500):
                 yield pd.DataFrame({"id": part["id"], "set": [shingles(text, words).tobytes() for text in part["text"]]})
 
-    involved = written(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "involved")
-    sets = written(docs.join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", "text").mapInPandas(
-        sets_of, "id long, set binary"), "sets")
+    involved = written(ids.select("id").distinct(), "involved")
+    return written(docs.join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", "text").mapInPandas(
+        describe, "id long, set binary"), "sets")
 
+
+def linked_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the candidate pairs ``x``, ``y`` whose sets are similar enough."""
     @F.pandas_udf(BooleanType())
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -134,6 +207,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) ->
             out.append(100 * common >= percent * (len(both) - common))
         return pd.Series(out, dtype=bool)
 
+    sets = sets_of(docs, pairs.select(F.explode(F.array("x", "y")).alias("id")), words)
     left, right = (sets.select(F.col("id").alias(side), F.col("set").alias(f"{side}_set")) for side in "xy")
     return pairs.join(left, "x").join(right, "y").where(similar("x_set", "y_set")).select("x", "y")
 
@@ -177,10 +251,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # every list with the set that all others are compared with, another one in each order
     entries = classes.select("id", "n", F.posexplode("minima").alias("order", "least"))
-    key = ["order", "least"]
-    firsts = entries.groupBy(*key).agg(
+    firsts = entries.groupBy(*KEY).agg(
         F.min(F.struct(F.xxhash64("order", "id"), "n", "id")).alias("first"), F.count(F.lit(1)).alias("size"))
-    lists = written(entries.join(firsts.where("size > 1"), key), "lists")
+    lists = written(entries.join(firsts.where("size > 1"), KEY), "lists")
     sketches = classes.select("id", "sketch")
 
     @F.pandas_udf(BooleanType())
@@ -199,11 +272,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         own = known.select(F.col("id").alias(column), F.col("component").alias(name))
         return df.join(own, column, "left").withColumn(name, F.coalesce(name, column))
 
-    grouped = with_group(lists.select(*key, "size", "id", "n", F.col("first.id").alias("first")), "id", "group")
+    grouped = with_group(lists.select(*KEY, "size", "id", "n", F.col("first.id").alias("first")), "id", "group")
     grouped = with_group(grouped, "first", "first_group").withColumn("apart", F.expr("group != first_group"))
-    mixed = grouped.where("apart").select(*key).distinct()
-    pairs = compare_blocks(grouped.join(mixed, key, "left_semi").join(sketches, "id"), percent)
-    more = linked_pairs(written(pairs, "pairs"), docs, words, percent)
+    mixed = grouped.where("apart").select(*KEY).distinct()
+    members = members_to_compare(grouped.join(mixed, KEY, "left_semi").join(sketches, "id"), percent)
+    more = links_in_lists(written(members, "members"), docs, words, percent)
     groups = components(links.unionByName(more))
 
     classes = classes.select(*same, "id").join(groups, "id", "left").select(

@@ -61,22 +61,40 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicate_groups_match_all_pairs(docs, empty, rows):
-    sets = {r[0]: shingle_set(r[1]) for r in rows}
+def groups_by_all_pairs(texts):
+    """Size of each text's set and the smallest id that links reach."""
+    sets = {i: shingle_set(text) for i, text in texts.items()}
     group = {i: i for i in sets}
+    links = [(i, j) for i, x in sets.items() for j, y in sets.items() if x and y and 100 * len(x & y) >= 80 * len(x | y)]
     for _ in sets:
-        for i, x in sets.items():
-            for j, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {(i, len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicate_groups_match_all_pairs(docs, empty, rows):
+    want = groups_by_all_pairs({r[0]: r[1] for r in rows})
     got = near_duplicates.near_duplicate_groups(docs).collect()
     assert len(got) == len(rows)
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(sets[i]), group[i]) for i in sets}
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == want
     left = {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()}
-    assert left == {i for i in sets if group[i] == i}
+    assert left == {i for i, _, group in want if group == i}
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_texts_around_one_passage_are_compared_exactly(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(300)]
+    texts = {i: " ".join(passage + [f"w{i // 2}x{j}" for j in range(rng.randint(34, 60))] + [f"y{i}"] * rng.randint(0, 9))
+             for i in range(60)}  # close to the threshold on both sides, so that most groups do not include each other
+    want = groups_by_all_pairs(texts)
+    assert 5 < len({group for _, _, group in want}) < 55
+    for name, value in (("BLOCK", 16), ("COLUMNS", 64)):
+        monkeypatch.setattr(near_duplicates, name, value)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_repeated_windows_match_a_count_of_all(docs, empty, rows):
     windows = Counter(tuple(w[i:i + 35]) for r in rows for w in [WORD.findall(r[1] or "")] for i in range(len(w) - 34))
     for r in repeated_passages.drop_repeated_passages(docs).collect():
