@@ -42,6 +42,17 @@ class Node:
         t = self.texts()
         return t[0] if t else None
 
+    def text(self) -> str:
+        """All text inside the element, in document order."""
+        out, stack = [], [self]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                out.append(node)
+            else:
+                stack.extend(reversed(node.children))
+        return "".join(out)
+
     def iter(self) -> Iterator["Node"]:
         """Descendant elements in document order."""
         stack = list(reversed(self.elements()))
@@ -153,6 +164,21 @@ def article_page_fields(html: str) -> tuple[int, str | None, str]:
     return len(metas), meta4, content
 
 
+# Marks in front of comments that approve or disapprove; all others are neutral.
+APPROVES, DISAPPROVES = "推", "噓"
+
+
+def comment_counts(html: str) -> tuple[int, int, int, int]:
+    """An article page's approving, disapproving and neutral comments, and how many people wrote them."""
+    marks, writers = [], set()
+    for comment in parse_html(html).find_all("div", "push"):
+        mark, writer = comment.find("span", "push-tag"), comment.find("span", "push-userid")
+        marks.append(mark.text().strip() if mark is not None else "")
+        writers.add(writer.text().strip() if writer is not None else "")
+    up, down = marks.count(APPROVES), marks.count(DISAPPROVES)
+    return up, down, len(marks) - up - down, len(writers - {""})
+
+
 PARSED_INDEX_SCHEMA = ("page_id bigint, crawl_id bigint, page_seq int, page_url string, prev_href string, "
                        "rows array<struct<row_no:int, has_link:boolean, href:string, title:string, author:string, "
                        "date_text:string, push_text:string>>")
@@ -178,6 +204,12 @@ def _parse_article_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                             "content": [f[2] for f in fields]})
 
 
+def _count_comment_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        counts = pd.DataFrame(map(comment_counts, pdf["html"]), columns=["up", "down", "neutral", "writers"], dtype="int64")
+        yield pd.concat([pdf[["page_id", "url"]].reset_index(drop=True), counts], axis=1)
+
+
 def readable(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
@@ -194,3 +226,10 @@ def parse_article_pages(pages: DataFrame) -> DataFrame:
     src = readable(pages.where(F.col("page_seq").isNull()))
     return src.select("page_id", "crawl_id", "url", "html").mapInPandas(
         _parse_article_batches, PARSED_ARTICLE_SCHEMA)
+
+
+def parse_comments(pages: DataFrame) -> DataFrame:
+    """One row per readable article page: its comments by kind, and their distinct writers."""
+    src = readable(pages.where(F.col("page_seq").isNull()))
+    return src.select("page_id", "url", "html").mapInPandas(
+        _count_comment_batches, "page_id bigint, url string, up bigint, down bigint, neutral bigint, writers bigint")

@@ -55,19 +55,6 @@ def score_lexicon(df: DataFrame, clean_col: str = "clean_content") -> DataFrame:
         *[c for c in df.columns], F.col("_s.sentiment_label"), F.col("_s.sentiment_score"))
 
 
-def lexicon_batch_scorer() -> BatchScorer:
-    """The lexicon rule as a Python batch scorer, to drive the model path without a model file."""
-    def score(texts: list[str]) -> list[tuple[str, float]]:
-        out = []
-        for t in texts:
-            head = t[:MODEL_INPUT_CHARS]
-            p = sum(head.count(w) for w in BULL_WORDS)
-            n = sum(head.count(w) for w in BEAR_WORDS)
-            out.append((POSITIVE if p >= n else NEGATIVE, (max(p, n) + 1) / (p + n + 2)))
-        return out
-    return score
-
-
 def _score_batch(scorer: BatchScorer, texts: list[str]) -> list[tuple[str, float]]:
     try:
         result = list(scorer(texts))
@@ -104,26 +91,28 @@ def model_sentiment(scorer_factory: Callable[[], BatchScorer]):
     return score
 
 
-def onnx_text_classifier(model_path: str, tokenizer_path: str, labels: tuple[str, str] = (NEGATIVE, POSITIVE),
+def onnx_text_classifier(model: bytes, tokenizer: str, labels: dict[int, str], pad_id: int = 0,
                          max_tokens: int = 512) -> Callable[[], BatchScorer]:
-    """Factory for a binary text classifier exported to ONNX with a ``tokenizers`` JSON file.
+    """Factory for a text classifier: an ONNX model's bytes and the JSON text of its ``tokenizers`` file.
 
-    The returned factory is called once per task on the executor; the files
-    must be readable there.
+    labels names the model's outputs.  Texts are cut to max_tokens.  The returned factory is called once per
+    task on the executor and needs no file there.
     """
     def factory() -> BatchScorer:
         import numpy as np
         import onnxruntime
         from tokenizers import Tokenizer
 
-        session = onnxruntime.InferenceSession(model_path)
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.enable_truncation(max_tokens)
-        tokenizer.enable_padding()
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1  # Spark's tasks share the cores already
+        session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+        encoder = Tokenizer.from_str(tokenizer)
+        encoder.enable_truncation(max_tokens)
+        encoder.enable_padding(pad_id=pad_id)
         names = {i.name for i in session.get_inputs()}
 
         def score(texts: list[str]) -> list[tuple[str, float]]:
-            enc = tokenizer.encode_batch(texts)
+            enc = encoder.encode_batch(texts)
             feeds = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
                      "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
             if "token_type_ids" in names:
@@ -132,6 +121,6 @@ def onnx_text_classifier(model_path: str, tokenizer_path: str, labels: tuple[str
             z = np.exp(logits - logits.max(axis=1, keepdims=True))
             prob = z / z.sum(axis=1, keepdims=True)
             best = prob.argmax(axis=1)
-            return [(labels[b], float(prob[i, b])) for i, b in enumerate(best)]
+            return [(labels[int(b)], float(prob[i, b])) for i, b in enumerate(best)]
         return score
     return factory

@@ -167,3 +167,23 @@ def top_terms_per_group(counts: DataFrame, keys: list[str], k: int) -> DataFrame
     w = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("term").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k)
+
+
+def mood_shifts(posts: DataFrame, stop: DataFrame) -> DataFrame:
+    """How each term's share of negative posts moved between two periods, for terms found in both.
+
+    posts has ``tokens``, ``negative`` and ``now`` (later period or earlier).  A term, in lower case, counts once
+    for each post.  ``z`` is the two-proportion z score of ``shift``; it is null if all or none of the posts are
+    negative.
+    """
+    spoken = F.array_distinct(F.transform("tokens", lambda t: F.lower(t)))
+    terms = posts.select("now", "negative", F.explode(spoken).alias("term")).where(~is_all_digits(F.col("term")))
+    now, negative = F.col("now"), F.col("negative")
+    counts = drop_stopwords(terms.groupBy("term").agg(
+        F.count_if(now).alias("posts_now"), F.count_if(now & negative).alias("negative_now"),
+        F.count_if(~now).alias("posts_before"), F.count_if(~now & negative).alias("negative_before")), stop)
+    p = F.expr("(negative_now + negative_before) / (posts_now + posts_before)")
+    shifts = counts.where("posts_now > 0 and posts_before > 0").withColumn(
+        "shift", F.expr("negative_now / posts_now - negative_before / posts_before"))
+    return shifts.withColumn("z", F.when((p > 0) & (p < 1), F.col("shift") / F.sqrt(
+        p * (1 - p) * F.expr("1 / posts_now + 1 / posts_before"))))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.functions.crawl import header_time
+from boardlens.functions.crawl import article_id_from_url, header_time
 from boardlens.operators import crawl as ops
-from boardlens.operators.extract import parse_article_pages, parse_index_pages
+from boardlens.operators.extract import parse_article_pages, parse_comments, parse_index_pages, readable
 from boardlens.plans.defaults import BOARD_HOST
 from boardlens.sources.tables import read_table
 
@@ -131,6 +131,18 @@ def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.crawl_coverage(_runs(spark, tables_dir), plan.scope, plan.target, plan.items())
 
 
+def post_reactions(spark: SparkSession, tables_dir: str, host: str = BOARD_HOST) -> DataFrame:
+    """How readers received each post, from the comments on its newest stored page over all crawls.
+
+    The newest page is found on key columns, so older copies are never parsed.
+    """
+    pages = ops.on_host(read_table(spark, tables_dir, "board_pages"), host)
+    newest = readable(pages.where(F.col("page_seq").isNull())).groupBy("url").agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    return parse_comments(ops.keep_pages(pages, newest)).select(
+        "url", article_id_from_url(F.col("url")).alias("article_id"), "page_id", "up", "down", "neutral", "writers")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statement of the page scan.
 

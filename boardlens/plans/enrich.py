@@ -10,6 +10,7 @@ panel needs are computed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from boardlens.functions.text import MODEL_INPUT_CHARS, WS
 from boardlens.operators.analyze import analyze, recent_days
 from boardlens.operators.dashboard import newest_rows
 from boardlens.operators.segment import segmenter
-from boardlens.operators.sentiment import lexicon_batch_scorer, model_sentiment
+from boardlens.operators.sentiment import model_sentiment, onnx_text_classifier
 from boardlens.plans.cleaning import cleaned_sql
 from boardlens.plans.defaults import AS_OF
 from boardlens.schemas import ANALYZED
@@ -57,15 +58,20 @@ def score_sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyzed_rows(spark, tables_dir).select("article_id", "day", "sentiment_label", "sentiment_score")
 
 
-def score_sentiment_model(spark: SparkSession, tables_dir: str, scorer_factory=lexicon_batch_scorer) -> DataFrame:
-    """Batch-scored labels through the pluggable model path.
+def stored_classifier(spark: SparkSession, tables_dir: str):
+    """Scorer factory of the exported sentiment model that the folder's ``model_files`` hold."""
+    names = ["model.onnx", "tokenizer.json", "config.json"]
+    rows = read_table(spark, tables_dir, "model_files").where(F.col("file_name").isin(names)).collect()
+    model, tokenizer, config = (next(bytes(r.content) for r in rows if r.file_name == name) for name in names)
+    config = json.loads(config)
+    labels = {int(output): label for output, label in config["id2label"].items()}
+    return onnx_text_classifier(model, tokenizer.decode(), labels, config["pad_token_id"])
 
-    ``scorer_factory`` builds the model once per task (for instance
-    ``onnx_text_classifier``); the default drives the same path with the
-    lexicon rule so the job runs without a model file.
-    """
+
+def score_sentiment_model(spark: SparkSession, tables_dir: str, scorer_factory=None) -> DataFrame:
+    """Label and confidence of each cleaned post by the stored sentiment model, or by another scorer factory."""
     rows = analyzed_rows(spark, tables_dir).select("article_id", "day", "clean_content")
-    udf = model_sentiment(scorer_factory)
+    udf = model_sentiment(scorer_factory or stored_classifier(spark, tables_dir))
     scored = rows.select("article_id", "day", udf(F.col("clean_content")).alias("s"))
     return scored.select("article_id", "day", "s.sentiment_label", "s.sentiment_score")
 

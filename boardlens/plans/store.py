@@ -189,9 +189,13 @@ SELECT article_id, arg_max({{'t': title, 'p': push_count}}, l * 2 + st) AS lst,
        day, min(f) AS first_seq, max(l) AS last_seq, max(st) AS stored,
        arg_max({{'t': title, 'p': push_count}}, st) AS bef
 FROM versions GROUP BY day, article_id"""
-UPSERT_POSTS_SQL = f"""
+MERGED_POSTS_SQL = f"""
 SELECT article_id, lst.t AS title, fst.a AS author, fst.c AS created_at, lst.p AS push_count, fst.u AS url,
-       fst.x AS content, day, first_seq, last_seq FROM ({_MERGE_SQL})"""
+       fst.x AS content, day, first_seq, last_seq,
+       CASE WHEN stored = 0 THEN 'added'
+            WHEN lst.t IS DISTINCT FROM bef.t OR lst.p IS DISTINCT FROM bef.p THEN 'updated' ELSE 'same' END AS change
+FROM ({_MERGE_SQL})"""
+UPSERT_POSTS_SQL = f"SELECT * EXCLUDE (change) FROM ({MERGED_POSTS_SQL})"
 UPSERT_SUMMARY_SQL = f"""
 SELECT day, count(*) FILTER (WHERE stored = 0) AS inserted,
        count(*) FILTER (WHERE stored = 1 AND (lst.t IS DISTINCT FROM bef.t OR lst.p IS DISTINCT FROM bef.p)) AS updated,

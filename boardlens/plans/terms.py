@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.operators import terms as ops
+from boardlens.operators import vocabulary
+from boardlens.operators.analyze import RECENT_DAYS, analyze, recent_days
 from boardlens.plans.dashboard import selected_rows
-from boardlens.plans.defaults import NOW
-from boardlens.plans.enrich import ANALYZED_SQL, STOPWORDS_SQL, analyzed_rows, load_stopwords
+from boardlens.plans.cleaning import clean_posts
+from boardlens.plans.defaults import AS_OF, NOW
+from boardlens.plans.enrich import ANALYZED_SQL, STOPWORDS_SQL, analyzed_rows, load_stopwords, load_user_dictionary, store_segmenter
+from boardlens.sources.store import stage
+from boardlens.sources.tables import read_table, spread
 
 TOP_TERMS = 80
 DAILY_TOP = 10
@@ -69,6 +74,27 @@ def term_trend_daily(spark: SparkSession, tables_dir: str, window: str = "all",
     return ops.top_terms_per_group(normalized, ["trend_day"], k).select("trend_day", "rank", "term", "n")
 
 
+def topic_mood_shifts(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                      analyzed: DataFrame | None = None) -> DataFrame:
+    """Terms of this week's and last week's posts, and how their share of negative posts moved."""
+    rows = analyzed if analyzed is not None else read_table(spark, tables_dir, "post_store")
+    rows = recent_days(rows, as_of, 2 * RECENT_DAYS)
+    if analyzed is None:
+        rows = analyze(spread(rows), store_segmenter(spark, tables_dir))
+    this_week = F.col("day") > F.lit(as_of - dt.timedelta(days=RECENT_DAYS))
+    posts = rows.select("tokens", this_week.alias("now"),
+                        F.coalesce(F.col("sentiment_label") == "Negative", F.lit(False)).alias("negative"))
+    return ops.mood_shifts(stage(spark, posts, "two-weeks"), stopwords(spark, tables_dir))
+
+
+def suggest_dictionary_words(spark: SparkSession, tables_dir: str, least_count: int = 20, least_cohesion: float = 10,
+                             least_freedom: float = 2) -> DataFrame:
+    """Character sequences that posts use like words and the user dictionary lacks."""
+    words = vocabulary.word_candidates(clean_posts(spark, tables_dir), "clean_content", least_count, least_cohesion,
+                                       least_freedom)
+    return words.join(load_user_dictionary(spark, tables_dir).select("word"), "word", "left_anti")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements for the default selection (all posts).
 
@@ -109,3 +135,19 @@ SELECT trend_day, rank, term, n FROM (
     {_normalized_sql(f"SELECT CAST(created_at AS DATE) AS trend_day, term, count(*) AS n FROM ({_KEPT_SQL}) "
                      f"WHERE created_at IS NOT NULL GROUP BY 1, 2", "trend_day")}))
 WHERE rank <= 10"""
+TOPIC_MOOD_SHIFTS_SQL = f"""
+SELECT term, posts_now, negative_now, posts_before, negative_before, shift,
+       CASE WHEN p > 0 AND p < 1 THEN shift / sqrt(p * (1 - p) * (1 / posts_now + 1 / posts_before)) END AS z
+FROM (
+  SELECT *, negative_now / posts_now - negative_before / posts_before AS shift,
+         (negative_now + negative_before) / (posts_now + posts_before) AS p
+  FROM (
+    SELECT term, count(*) FILTER (WHERE now) AS posts_now, count(*) FILTER (WHERE now AND negative) AS negative_now,
+           count(*) FILTER (WHERE NOT now) AS posts_before,
+           count(*) FILTER (WHERE NOT now AND negative) AS negative_before
+    FROM (SELECT DISTINCT day, article_id, day > DATE '2026-06-03' - INTERVAL 7 DAY AS now,
+                 sentiment_label = 'Negative' AS negative, lower(unnest(tokens)) AS term
+          FROM ({ANALYZED_SQL}) WHERE day BETWEEN DATE '2026-06-03' - INTERVAL 13 DAY AND DATE '2026-06-03')
+    WHERE NOT regexp_matches(term, '^[0-9]+$') AND term NOT IN (SELECT stop FROM ({_STOP_LOWER}))
+    GROUP BY term)
+  WHERE posts_now > 0 AND posts_before > 0)"""

@@ -33,6 +33,8 @@ POST_STORE = _struct(("article_id", S), ("title", S), ("author", S), ("created_a
 DICT_LINES = _struct(("line_no", I), ("line", S))
 STOPWORD_LINES = _struct(("line_no", I), ("line", S))
 
+MODEL_FILES = _struct(("file_name", S), ("content", T.BinaryType()))
+
 ANALYZED = T.StructType(POST_STORE.fields + [
     T.StructField("clean_content", S, True),
     T.StructField("tokens", T.ArrayType(S, True), True),
@@ -51,4 +53,5 @@ TABLES = {
     "post_store": POST_STORE,
     "dict_lines": DICT_LINES,
     "stopword_lines": STOPWORD_LINES,
+    "model_files": MODEL_FILES,
 }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boardlens.functions.crawl import article_id_from_url, header_time, list_date, resolve_url
 from boardlens.operators import crawl as ops
-from boardlens.operators.extract import article_page_fields, index_page_fields, parse_article_pages, \
+from boardlens.operators.extract import article_page_fields, comment_counts, index_page_fields, parse_article_pages, \
     parse_index_pages
 from boardlens.plans import crawl
 from boardlens.schemas import BOARD_PAGES, CRAWL_RUNS
@@ -164,3 +164,22 @@ def test_times_with_a_line_feed_are_not_times(spark):
         parse_item_time(F.lit("2026-06-02 12:34:56\n")), parse_item_date(F.lit("2026-06-02\n")),
         header_time(F.lit("Tue Jun 2 12:34:56 2026\n")), parse_item_time(F.lit("2026-06-02 12:34:56"))).first()
     assert list(row)[:3] == [None] * 3 and row[3] is not None
+
+
+def test_comments_by_kind_and_writer():
+    def comment(mark, writer):  # made up for the test
+        return f'<div class="push"><span class="hl push-tag">{mark} </span><span class="push-userid">{writer}</span></div>'
+    page = comment("推", "ann") + comment("噓", "Ann") + comment("→", "ann ") + comment("&#25512;", "<b>b</b>ob")
+    assert comment_counts(page) == (2, 1, 1, 3)
+    assert comment_counts(page + '<div class="push">no spans</div><div class="push"><span class="push-tag">噓') == (2, 2, 2, 3)
+    assert comment_counts("") == (0, 0, 0, 0)
+
+
+def test_reactions_come_from_the_newest_page(spark, tmp_path):
+    url, push = BASE + "M.1.A.html", '<div class="push"><span class="push-tag">推</span></div>'
+    times = [dt.datetime(2026, 6, 2, hour) for hour in (1, 3, 3, 4)]
+    pages = [(i, i, url, None, time, 200 if i < 3 else 503, push * i if i < 3 else None) for i, time in enumerate(times)]
+    pages += [(7, 0, url + "?x", None, times[0], 200, "plain"), (8, 0, url, 0, times[3], 200, push)]
+    spark.createDataFrame(pages, BOARD_PAGES).write.parquet(str(tmp_path / "board_pages.parquet"))
+    got = {tuple(r) for r in crawl.post_reactions(spark, str(tmp_path)).collect()}
+    assert got == {(url, "M.1.A", 2, 2, 0, 0, 0), (url + "?x", "M.1.A?x", 7, 0, 0, 0, 0)}

@@ -167,3 +167,14 @@ def test_segmenters_agree_on_a_random_dictionary(spark):
     for row, t in zip(out, texts):
         expected = longest_match_tokens(t, vocab, 5)
         assert row.r == expected and row.u == expected
+
+
+def test_stored_model_labels_posts_as_it_does_single_texts(spark, sf001):
+    scorer = enrich.stored_classifier(spark, sf001)()
+    posts = {(r.article_id, r.day): r.clean_content for r in enrich.analyzed_rows(spark, sf001).collect()}
+    labels = enrich.score_sentiment_model(spark, sf001).collect()
+    assert len(labels) == len(posts) and {"Positive", "Negative"} <= {r.sentiment_label for r in labels}
+    for r in labels:
+        text = posts[r.article_id, r.day][:300]
+        label, score = scorer([text])[0] if text else ("NEUTRAL", 0.5)
+        assert r.sentiment_label == label and r.sentiment_score == pytest.approx(score, abs=1e-5)

@@ -15,6 +15,7 @@ ORACLES = [
     (terms.term_counts, terms.TERM_COUNTS_SQL),
     (terms.normalize_terms, terms.NORMALIZE_TERMS_SQL),
     (terms.term_trend_daily, terms.TERM_TREND_DAILY_SQL),
+    (terms.topic_mood_shifts, terms.TOPIC_MOOD_SHIFTS_SQL),
 ]
 
 
