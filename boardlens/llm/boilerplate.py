@@ -3,16 +3,25 @@
 A line is boilerplate where it stands on more than a given share of the pages of
 one host: menus, notices and licence lines.  The same line may be content
 elsewhere, so each host is judged by its own pages.
+
+The lines of a page that a host holds in many copies are repeated too, but they are
+its content.  So copies and near copies count as one page.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from boardlens.llm.steps import written
+from boardlens.llm.words import PRIME, mix, window_digests, word_digests
 from boardlens.sources.tables import table_path
 
 BLANKS = " \t\r\x0b\x0c"
+WORDS = 5
+KEYS = 4  # near copies are told by any of so many keys
 
 
 def line_digest(line: Column) -> Column:
@@ -21,14 +30,37 @@ def line_digest(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def copy_keys(texts: pd.Series) -> pd.Series:
+    """KEYS digests of a text, each made from two minima over its runs of words, which near copies mostly share."""
+    orders = mix(np.arange(1, 2 * KEYS + 1, dtype=np.uint64) * PRIME) | np.uint64(1)
+    out = []
+    for text in texts:
+        words = word_digests(text, lower=True)
+        runs = window_digests(words, min(WORDS, len(words)))
+        least = np.array([(runs * order).min() for order in orders]) if len(words) else np.zeros(2 * KEYS, np.uint64)
+        out.append(mix(least[::2] * PRIME + least[1::2]).view(np.int64))
+    return pd.Series(out)
+
+
+def distinct_pages(docs: DataFrame, host: str, text: str) -> DataFrame:
+    """``host`` and the distinct ``lines`` of one page of each group of copies or near copies that a host has."""
+    lines = F.array_distinct(F.transform(F.split(text, "\n"), line_digest))
+    pages = docs.select(F.col(host).alias("host"), lines.alias("lines"), copy_keys(text).alias("keys"))
+    pages = pages.select("host", "lines", *(F.col("keys")[i].alias(f"key{i}") for i in range(KEYS)))
+    for i in range(KEYS):
+        pages = pages.dropDuplicates(["host", f"key{i}"])
+    return written(pages.select("host", "lines"), "pages")
+
+
 def boilerplate_lines(docs: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """Per host the digests of its boilerplate lines.
 
     A host has fewer than (lines per page / max_ratio) of them, whatever its size.
     """
-    lines = F.array_distinct(F.transform(F.split(text, "\n"), line_digest))
-    pages = docs.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
-    return (docs.select(F.col(host).alias("host"), F.explode(lines).alias("line")).where("line is not null")
+    distinct = distinct_pages(docs, host, text)
+    pages = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    return (distinct.select("host", F.explode("lines").alias("line")).where("line is not null")
             .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_pages).alias("l")
             .join(pages.alias("p"), F.col("l.host").eqNullSafe(F.col("p.host")))
@@ -41,9 +73,10 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
     """Take lines out of texts that stand on more than max_ratio of their host's pages.
 
     Adds ``lines_removed``; all other columns and all rows stay, and a text without such lines is unchanged.
-    Lines on fewer than min_pages pages always stay, so hosts with a page or two keep their text.  A null
-    host is a host of its own, a null text stays null with 0 lines removed, and repeated rows count as
-    pages each.  Lines are told apart by 64-bit digests.
+    So is a text that has no other lines, since nothing would be left of it.  Lines on fewer than min_pages
+    pages always stay, so hosts with a few pages keep their text.  A null host is a host of its own, a null
+    text stays null with 0 lines removed, and copies and near copies count as one page.  Lines are told apart
+    by 64-bit digests.
     """
     # the written table's size is known, so the join broadcasts it only where it is small
     found = written(boilerplate_lines(docs, host, text, max_ratio, min_pages), "boilerplate").select(
@@ -51,11 +84,11 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
     joined = docs.join(found, docs[host].eqNullSafe(found["__host"]), "left")
     kept = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(
         F.array_contains("__lines", line_digest(line)), F.lit(False)))
-    removed = F.when(F.col("__lines").isNotNull() & F.col(text).isNotNull(),
-                     F.size(F.split(text, "\n")) - F.size(kept)).otherwise(0)
+    joined = joined.withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept))
+    cut = F.exists("__kept", lambda line: line_digest(line).isNotNull())
     return joined.withColumns({
-        "lines_removed": removed, text: F.when(F.col("__lines").isNull(), F.col(text)).otherwise(
-            F.array_join(kept, "\n"))}).drop("__host", "__lines")
+        "lines_removed": F.when(cut, F.size(F.split(text, "\n")) - F.size("__kept")).otherwise(0),
+        text: F.when(cut, F.array_join("__kept", "\n")).otherwise(F.col(text))}).drop("__host", "__lines", "__kept")
 
 
 def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
