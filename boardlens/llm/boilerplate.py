@@ -68,8 +68,8 @@ def boilerplate_lines(docs: DataFrame, host: str, text: str, max_ratio: float, m
             .groupBy("l.host").agg(F.collect_set("line").alias("lines")))
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1,
-                     min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.002,
+                     min_pages: int = 4) -> DataFrame:
     """Take lines out of texts that stand on more than max_ratio of their host's pages.
 
     Adds ``lines_removed``; all other columns and all rows stay, and a text without such lines is unchanged.

@@ -176,9 +176,10 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     first, second = line(80), line(80).split()
     near = [f"{first}\n{' '.join([*second[:i], 'changed', *second[i + 1:]])}" for i in range(60)]
     pages = [*[f"{line(30)}\n{line(30)}" for _ in range(300)], *["\n".join([line(9)] * 2)] * 60, *near, "Notice", "Notice"]
+    pages[:9] = [f"{page}\nNotice" for page in pages[:9]]  # on 3 percent of the pages
     docs = spark.createDataFrame([(i, page, "a") for i, page in enumerate(pages)], "doc_id int, text string, source string")
     got = {r.doc_id: (r.text, r.lines_removed) for r in boilerplate.drop_boilerplate(docs).collect()}
-    assert got == {i: (page, 0) for i, page in enumerate(pages)}
+    assert got == {i: (page.removesuffix("\nNotice"), int(i < 9)) for i, page in enumerate(pages)}
 
 
 def test_quality_statistics_and_verdicts(docs, rows, empty):
