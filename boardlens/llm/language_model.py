@@ -8,9 +8,11 @@ joined, shared out by n-gram, into those probabilities, and documents look their
 up where they lie, without being shuffled.  One model serves all languages, so a
 text that changes between them is not taken for junk.
 
-Junk is predicted worse than prose, or far too well where it repeats itself.  What
-is unusual follows from the documents themselves: the quartiles of the perplexity
-are taken for each language and length class, since short texts scatter more.
+Junk is predicted worse than prose, or far too well where it repeats itself.
+
+What is unusual follows from the trusted texts of a language, each distinct text
+counted once, so that no number of copies moves the limits.  They are taken for each
+length class, since short texts scatter more.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SYMBOLS = 64
 ORDER = 3
 FENCE = 4.0  # interquartile ranges beyond the quartiles that are still usual
 LEAST_RANGE = 0.05  # an interquartile range counts as this at least
+LEAST_TEXTS = 30  # smaller length classes join a neighbouring one
+LENGTHS = 32  # length classes, by powers of two
 
 
 def fold(codes: np.ndarray) -> np.ndarray:
@@ -132,23 +136,70 @@ def perplexity(spark: SparkSession, model: np.ndarray, text: Column) -> Column:
     return score(text)
 
 
+def joined_classes(texts: DataFrame) -> DataFrame:
+    """``__lang``, ``size`` and ``class``: neighbouring length classes joined until each has LEAST_TEXTS texts."""
+    def join(counts: pd.DataFrame) -> pd.DataFrame:
+        n = counts.set_index("size")["count"].reindex(range(LENGTHS), fill_value=0)
+        classes, total = [0], 0
+        for size in range(1, LENGTHS):
+            total += n[size - 1]
+            full = total >= LEAST_TEXTS and n[size:].sum() >= LEAST_TEXTS
+            classes.append(classes[-1] + full)
+            total = 0 if full else total
+        return pd.DataFrame({"__lang": counts["__lang"].iloc[0], "size": range(LENGTHS), "class": classes})
+
+    return texts.groupBy("__lang", "size").count().groupBy("__lang").applyInPandas(
+        join, "__lang string, size long, class long")
+
+
+def limits(texts: DataFrame) -> DataFrame:
+    """Per ``__lang`` and ``size`` the least and greatest usual ``surprise``.
+
+    They come from the trusted texts of the language, or from all its texts where too few are trusted.
+    """
+    enough = texts.groupBy("__lang").agg((F.count_if("trusted") >= LEAST_TEXTS).alias("enough"))
+    judges = texts.join(F.broadcast(enough), "__lang").where("trusted or not enough")
+    classes = written(joined_classes(judges), "length-classes")
+
+    def quartiles(column: str) -> Column:
+        return F.percentile_approx(column, [0.25, 0.75], 1000).alias(column)
+
+    def room(column: str) -> Column:
+        return FENCE * F.greatest(F.col(column)[1] - F.col(column)[0], F.lit(LEAST_RANGE))
+
+    found = judges.join(F.broadcast(classes), ["__lang", "size"]).groupBy("__lang", "class").agg(
+        quartiles("surprise"))
+    return classes.join(found, ["__lang", "class"]).select(
+        "__lang", "size", (F.col("surprise")[0] - room("surprise")).alias("low"),
+        (F.col("surprise")[1] + room("surprise")).alias("high"))
+
+
 def classify(docs: DataFrame, trusted: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
-    """Add ``perplexity`` and ``kept``, judged by a model of the trusted texts; all rows and columns stay.
+    """Add ``perplexity`` and ``kept``, judged by the trusted texts; all rows and columns stay.
 
     A text is rejected if the logarithm of its perplexity lies more than FENCE interquartile ranges
-    outside the quartiles of its language and length class.  An empty or null text has no perplexity and
-    is kept.  A null language is a language of its own.  Without trusted text all are kept.
+    outside the quartiles of its language and length class.  An empty
+    or null text has no perplexity and is kept.  A null language is a language of its own.  Without trusted
+    text all are kept.  Texts are told apart by 64-bit digests.
     """
-    size = F.floor(F.log2(F.length(text) + F.lit(1)))
-    keys = {"__lang": F.coalesce(lang, F.lit("")), "__size": F.coalesce(size, F.lit(0))}
-    scored = docs.withColumn("perplexity", perplexity(docs.sparkSession, train(trusted, text), F.col(text)))
-    scored = scored.withColumns(keys)
-    quartiles = scored.groupBy(*keys).agg(F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 1000).alias("__q"))
-    low, high = F.col("__q")[0], F.col("__q")[1]
-    room = FENCE * F.greatest(high - low, F.lit(LEAST_RANGE))
-    usual = F.log("perplexity").between(low - room, high + room)
-    judged = scored.join(F.broadcast(quartiles), list(keys), "left")  # languages times some thirty length classes
-    return judged.withColumn("kept", F.coalesce(usual, F.lit(True))).drop(*keys, "__q")
+    key, language = F.xxhash64(text), F.coalesce(lang, F.lit(""))
+    trusted = written(trusted.where(F.length(text) > 0).select(key.alias("id"), F.col(text).alias("text"))
+                      .dropDuplicates(["id"]), "trusted")
+    size = F.least(F.floor(F.log2(F.length(text) + F.lit(1))), F.lit(LENGTHS - 1)).cast("long")
+    scored = docs.where(F.length(text) > 0).select(key.alias("id"), language.alias("__lang"), size.alias("size"), perplexity(
+        docs.sparkSession, train(trusted), F.col(text)).alias("perplexity")).dropDuplicates(["id", "__lang"])
+    scored = written(
+        scored.join(trusted.select("id", F.lit(True).alias("trusted")), "id", "left").select(
+            "id", "__lang", "size", "perplexity", F.log("perplexity").alias("surprise"),
+            F.coalesce("trusted", F.lit(False)).alias("trusted")), "scores")
+    usual = F.expr("surprise between low and high")
+    judged = scored.join(F.broadcast(limits(scored)), ["__lang", "size"], "left").select(  # languages times LENGTHS
+        F.col("id").alias("__id"), "__lang", "perplexity", usual.alias("kept"))
+    if trusted.isEmpty():
+        judged = judged.withColumn("kept", F.lit(True))
+    return (docs.drop("perplexity", "kept").withColumns({"__id": key, "__lang": language})
+            .join(judged, ["__id", "__lang"], "left").withColumn("kept", F.coalesce("kept", F.lit(True)))
+            .drop("__id", "__lang"))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

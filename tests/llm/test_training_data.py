@@ -236,6 +236,26 @@ def test_language_model_finds_junk(spark, empty):
     assert language_model.classify(empty, empty).count() == 0
 
 
+def test_copied_junk_is_rejected(spark):
+    rng = random.Random(3)
+    words = ["дождь", "идёт", "над", "зелёным", "полем", "и", "река", "течёт", "к", "старому", "городу"]
+
+    def prose(n):  # every word has two that may follow
+        at = [rng.randrange(11)]
+        while len(at) < n:
+            at.append((2 * at[-1] + rng.randint(1, 2)) % 11)
+        return [words[i] for i in at]
+
+    good = [" ".join(prose(150)) for _ in range(150)]
+    # made-up junk: copies of one text, and a single long one
+    copied = ["".join(rng.choice("xq#%&zk$") for _ in range(800))] * 600
+    long = ["".join(rng.choice("xq#%&zk$") for _ in range(30000))]
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate([*good, *copied, *long])],
+                                 "doc_id long, text string, lang string")
+    got = language_model.classify(docs, docs.where("doc_id < 100")).where("kept").collect()
+    assert sorted(r.doc_id for r in got) == list(range(150))
+
+
 def test_digests_of_kept_words(spark, tmp_path):
     text = " ".join(f"w{i}" for i in range(50))
     spark.createDataFrame([(1, f"a  b\n{text}"), (2, text), (3, None)], "doc_id long, text string").write.parquet(
