@@ -1,14 +1,15 @@
-"""A quality classifier: how well does a language model of trusted text predict a document?
+"""A quality classifier: how well does trusted text predict a document, by its characters and by its words?
 
-The model is an interpolated modified Kneser-Ney model of character trigrams.
-Characters are folded to 64 symbols, so there are at most 64^3 trigrams: their log
-probabilities are a table of one megabyte, however much text was counted.
-Counting adds up in each task first; the count tables of the three orders are then
-joined, shared out by n-gram, into those probabilities, and documents look theirs
-up where they lie, without being shuffled.  One model serves all languages, so a
-text that changes between them is not taken for junk.
+Characters: an interpolated modified Kneser-Ney model of character trigrams.  They are
+folded to 64 symbols, so its log probabilities are a table of one megabyte that each
+task looks up.  It finds odd spelling, and text that repeats itself and is predicted
+far too well.
 
-Junk is predicted worse than prose, or far too well where it repeats itself.
+Words: how often trusted text has each word and each pair of neighbouring words.  This
+table grows with the trusted text.  It is shared out by n-gram and joined with the
+n-grams of the documents, which are added up for each text first.  It finds wrong words
+and wrong word order in any script.  A trusted text is judged by the others alone, or
+it would seem more familiar than new text of the same kind.
 
 What is unusual follows from the trusted texts of a language, each distinct text
 counted once, so that no number of copies moves the limits.  They are taken for each
@@ -17,13 +18,16 @@ length class, since short texts scatter more.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from boardlens.llm.steps import written
+from boardlens.llm.words import in_pieces, window_digests, word_digests
 from boardlens.sources.tables import table_path
 
 SYMBOLS = 64
@@ -32,6 +36,8 @@ FENCE = 4.0  # interquartile ranges beyond the quartiles that are still usual
 LEAST_RANGE = 0.05  # an interquartile range counts as this at least
 LEAST_TEXTS = 30  # smaller length classes join a neighbouring one
 LENGTHS = 32  # length classes, by powers of two
+SLICES = 8  # the texts' n-grams take several times the room of the texts, so they are joined in so many steps
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 def fold(codes: np.ndarray) -> np.ndarray:
@@ -136,6 +142,45 @@ def perplexity(spark: SparkSession, model: np.ndarray, text: Column) -> Column:
     return score(text)
 
 
+def word_grams(texts: DataFrame) -> DataFrame:
+    """``id``, ``gram`` and ``n``: how often each text has each word and each pair of neighbouring words.
+
+    Characters of scripts that put no blanks between words count as a word each.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in in_pieces(batch.drop_duplicates("id"), 500):
+                ids, grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for id_, text in zip(part["id"], part["text"]):
+                    words = word_digests(text if text.isascii() else UNSPACED.sub(r" \1 ", text))
+                    gram, n = np.unique(np.concatenate([words, window_digests(words, 2)]), return_counts=True)
+                    ids.append(np.full(len(gram), id_))
+                    grams.append(gram)
+                    counts.append(n)
+                yield pd.DataFrame({"id": np.concatenate(ids), "gram": np.concatenate(grams).view(np.int64),
+                                    "n": np.concatenate(counts)})
+
+    return texts.select("id", "text").where("text is not null").mapInPandas(count, "id long, gram long, n int")
+
+
+def familiarity(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Per text ``id`` the mean logarithm of 1 + how often the trusted texts have its n-grams, as ``familiar``.
+
+    ``familiar_to_others`` leaves the text's own n-grams out of the count, for texts that are trusted themselves.
+    """
+    known = written(word_grams(trusted).groupBy("gram").agg(F.sum("n").alias("known")), "word-grams")
+
+    def mean(times: Column) -> Column:
+        return F.sum(F.col("n") * F.log1p(F.coalesce(times, F.lit(0)))) / F.sum("n")
+
+    slices = [texts.where(F.pmod("id", F.lit(SLICES)) == i) for i in range(SLICES)]
+    return reduce(DataFrame.unionByName, [
+        written(word_grams(part).join(known, "gram", "left").groupBy("id").agg(
+            mean(F.col("known")).alias("familiar"),
+            mean(F.greatest(F.col("known") - F.col("n"), F.lit(0))).alias("familiar_to_others")), "familiarity")
+        for part in slices])
+
+
 def joined_classes(texts: DataFrame) -> DataFrame:
     """``__lang``, ``size`` and ``class``: neighbouring length classes joined until each has LEAST_TEXTS texts."""
     def join(counts: pd.DataFrame) -> pd.DataFrame:
@@ -153,7 +198,7 @@ def joined_classes(texts: DataFrame) -> DataFrame:
 
 
 def limits(texts: DataFrame) -> DataFrame:
-    """Per ``__lang`` and ``size`` the least and greatest usual ``surprise``.
+    """Per ``__lang`` and ``size`` the least and greatest usual ``surprise``, and the least usual ``familiar``.
 
     They come from the trusted texts of the language, or from all its texts where too few are trusted.
     """
@@ -168,17 +213,18 @@ def limits(texts: DataFrame) -> DataFrame:
         return FENCE * F.greatest(F.col(column)[1] - F.col(column)[0], F.lit(LEAST_RANGE))
 
     found = judges.join(F.broadcast(classes), ["__lang", "size"]).groupBy("__lang", "class").agg(
-        quartiles("surprise"))
+        quartiles("surprise"), quartiles("familiar"))
     return classes.join(found, ["__lang", "class"]).select(
         "__lang", "size", (F.col("surprise")[0] - room("surprise")).alias("low"),
-        (F.col("surprise")[1] + room("surprise")).alias("high"))
+        (F.col("surprise")[1] + room("surprise")).alias("high"),
+        (F.col("familiar")[0] - room("familiar")).alias("least"))
 
 
 def classify(docs: DataFrame, trusted: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
-    """Add ``perplexity`` and ``kept``, judged by the trusted texts; all rows and columns stay.
+    """Add ``perplexity``, ``familiarity`` and ``kept``, judged by the trusted texts; all rows and columns stay.
 
     A text is rejected if the logarithm of its perplexity lies more than FENCE interquartile ranges
-    outside the quartiles of its language and length class.  An empty
+    outside the quartiles of its language and length class, or its familiarity as far below them.  An empty
     or null text has no perplexity and is kept.  A null language is a language of its own.  Without trusted
     text all are kept.  Texts are told apart by 64-bit digests.
     """
@@ -186,18 +232,21 @@ def classify(docs: DataFrame, trusted: DataFrame, lang: str = "lang", text: str
     trusted = written(trusted.where(F.length(text) > 0).select(key.alias("id"), F.col(text).alias("text"))
                       .dropDuplicates(["id"]), "trusted")
     size = F.least(F.floor(F.log2(F.length(text) + F.lit(1))), F.lit(LENGTHS - 1)).cast("long")
-    scored = docs.where(F.length(text) > 0).select(key.alias("id"), language.alias("__lang"), size.alias("size"), perplexity(
+    texts = docs.where(F.length(text) > 0)
+    scored = texts.select(key.alias("id"), language.alias("__lang"), size.alias("size"), perplexity(
         docs.sparkSession, train(trusted), F.col(text)).alias("perplexity")).dropDuplicates(["id", "__lang"])
+    words = familiarity(texts.select(key.alias("id"), F.col(text).alias("text")), trusted)
     scored = written(
-        scored.join(trusted.select("id", F.lit(True).alias("trusted")), "id", "left").select(
+        scored.join(words, "id", "left").join(trusted.select("id", F.lit(True).alias("trusted")), "id", "left").select(
             "id", "__lang", "size", "perplexity", F.log("perplexity").alias("surprise"),
-            F.coalesce("trusted", F.lit(False)).alias("trusted")), "scores")
-    usual = F.expr("surprise between low and high")
+            F.coalesce("trusted", F.lit(False)).alias("trusted"),
+            F.when(F.col("trusted"), F.col("familiar_to_others")).otherwise(F.col("familiar")).alias("familiar")), "scores")
+    usual = F.expr("surprise between low and high and coalesce(familiar >= least, true)")
     judged = scored.join(F.broadcast(limits(scored)), ["__lang", "size"], "left").select(  # languages times LENGTHS
-        F.col("id").alias("__id"), "__lang", "perplexity", usual.alias("kept"))
+        F.col("id").alias("__id"), "__lang", "perplexity", F.col("familiar").alias("familiarity"), usual.alias("kept"))
     if trusted.isEmpty():
         judged = judged.withColumn("kept", F.lit(True))
-    return (docs.drop("perplexity", "kept").withColumns({"__id": key, "__lang": language})
+    return (docs.drop("perplexity", "familiarity", "kept").withColumns({"__id": key, "__lang": language})
             .join(judged, ["__id", "__lang"], "left").withColumn("kept", F.coalesce("kept", F.lit(True)))
             .drop("__id", "__lang"))
 
@@ -212,7 +261,8 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of the labelled good ones, and whether it is kept."""
+    """Every document's perplexity and familiarity, judged by the labelled good ones, and whether it is kept."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return classify(docs, trusted_documents(docs, labels)).select("doc_id", "lang", "perplexity", "kept")
+    return classify(docs, trusted_documents(docs, labels)).select(
+        "doc_id", "lang", "perplexity", "familiarity", "kept")

@@ -236,7 +236,7 @@ def test_language_model_finds_junk(spark, empty):
     assert language_model.classify(empty, empty).count() == 0
 
 
-def test_copied_junk_is_rejected(spark):
+def test_copied_junk_and_wrong_words_are_rejected(spark):
     rng = random.Random(3)
     words = ["дождь", "идёт", "над", "зелёным", "полем", "и", "река", "течёт", "к", "старому", "городу"]
 
@@ -247,10 +247,13 @@ def test_copied_junk_is_rejected(spark):
         return [words[i] for i in at]
 
     good = [" ".join(prose(150)) for _ in range(150)]
-    # made-up junk: copies of one text, and a single long one
+    letters = "".join(words)
+    # made-up junk: copies of one text, letters in wrong words, and right words in wrong order
     copied = ["".join(rng.choice("xq#%&zk$") for _ in range(800))] * 600
+    wrong = [" ".join("".join(rng.sample(letters, len(w))) for w in prose(150)) for _ in range(3)]
+    shuffled = [" ".join(rng.sample(text, len(text))) for text in (prose(150) for _ in range(3))]
     long = ["".join(rng.choice("xq#%&zk$") for _ in range(30000))]
-    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate([*good, *copied, *long])],
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate([*good, *copied, *wrong, *shuffled, *long])],
                                  "doc_id long, text string, lang string")
     got = language_model.classify(docs, docs.where("doc_id < 100")).where("kept").collect()
     assert sorted(r.doc_id for r in got) == list(range(150))
