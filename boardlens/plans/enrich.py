@@ -15,11 +15,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.functions.text import MODEL_INPUT_CHARS, WS
+from boardlens.functions.text import MODEL_INPUT_CHARS, WS, clean_content
 from boardlens.operators.analyze import analyze, recent_days
 from boardlens.operators.dashboard import newest_rows
 from boardlens.operators.segment import segmenter
 from boardlens.operators.sentiment import model_sentiment, onnx_text_classifier
+from boardlens.operators.word_graph import word_graph_segmenter
 from boardlens.plans.cleaning import cleaned_sql
 from boardlens.plans.defaults import AS_OF
 from boardlens.schemas import ANALYZED
@@ -53,6 +54,14 @@ def segment_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyzed_rows(spark, tables_dir).select("article_id", "day", "tokens")
 
 
+def segment_posts_library(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each cleaned post by a general dictionary, the user dictionary and a model for unknown words."""
+    segment = word_graph_segmenter(read_table(spark, tables_dir, "base_words"), load_user_dictionary(spark, tables_dir),
+                                   read_table(spark, tables_dir, "char_tags"))
+    posts = spread(read_table(spark, tables_dir, "post_store"))
+    return posts.select("article_id", "day", segment(clean_content(F.col("content"))).alias("tokens"))
+
+
 def score_sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon stand-in label and confidence of each cleaned post."""
     return analyzed_rows(spark, tables_dir).select("article_id", "day", "sentiment_label", "sentiment_score")

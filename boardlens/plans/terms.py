@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.operators import terms as ops
-from boardlens.operators import vocabulary
+from boardlens.operators import bursts, search, vocabulary
 from boardlens.operators.analyze import RECENT_DAYS, analyze, recent_days
 from boardlens.plans.dashboard import selected_rows
 from boardlens.plans.cleaning import clean_posts
 from boardlens.plans.defaults import AS_OF, NOW
-from boardlens.plans.enrich import ANALYZED_SQL, STOPWORDS_SQL, analyzed_rows, load_stopwords, load_user_dictionary, store_segmenter
+from boardlens.plans.enrich import (ANALYZED_SQL, STOPWORDS_SQL, analyzed_rows, load_stopwords, load_user_dictionary,
+                                    segment_posts_library, store_segmenter)
 from boardlens.sources.store import stage
 from boardlens.sources.tables import read_table, spread
 
@@ -87,6 +88,20 @@ def topic_mood_shifts(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     return ops.mood_shifts(stage(spark, posts, "two-weeks"), stopwords(spark, tables_dir))
 
 
+def rising_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days in which clearly more posts than usual use a term; steadily frequent terms stay out."""
+    posts = stage(spark, segment_posts_library(spark, tables_dir).select("day", "tokens"), "segmented")
+    return bursts.rising_terms(posts, stopwords(spark, tables_dir))
+
+
+def search_posts(spark: SparkSession, tables_dir: str, queries: list[str] | None = None, k: int = 10) -> DataFrame:
+    """The most relevant posts for each watched text; by default every word of the user dictionary is watched."""
+    posts = stage(spark, segment_posts_library(spark, tables_dir), "segmented")
+    watched = (load_user_dictionary(spark, tables_dir).select(F.col("word").alias("query")) if queries is None
+               else spark.createDataFrame([(q,) for q in queries], "query string"))
+    return search.search_posts(posts, watched, k)
+
+
 def suggest_dictionary_words(spark: SparkSession, tables_dir: str, least_count: int = 20, least_cohesion: float = 10,
                              least_freedom: float = 2) -> DataFrame:
     """Character sequences that posts use like words and the user dictionary lacks."""

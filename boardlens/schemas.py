@@ -33,6 +33,9 @@ POST_STORE = _struct(("article_id", S), ("title", S), ("author", S), ("created_a
 DICT_LINES = _struct(("line_no", I), ("line", S))
 STOPWORD_LINES = _struct(("line_no", I), ("line", S))
 
+BASE_WORDS = _struct(("word", S), ("freq", L), ("tag", S))
+CHAR_TAGS = _struct(("kind", S), ("state", S), ("symbol", S), ("score", L))
+
 MODEL_FILES = _struct(("file_name", S), ("content", T.BinaryType()))
 
 ANALYZED = T.StructType(POST_STORE.fields + [
@@ -53,5 +56,7 @@ TABLES = {
     "post_store": POST_STORE,
     "dict_lines": DICT_LINES,
     "stopword_lines": STOPWORD_LINES,
+    "base_words": BASE_WORDS,
+    "char_tags": CHAR_TAGS,
     "model_files": MODEL_FILES,
 }
