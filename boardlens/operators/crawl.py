@@ -1,18 +1,15 @@
-"""The collection walk over stored index pages, as Spark joins and one recursive query.
+"""The collection walk over stored index pages, as Spark joins.
 
 A crawl starts at its newest index page (``page_seq`` 0) and moves to the
 previous page while the current one lists a post dated on or after the
 target day.  Each page has at most one previous link, so the walk is a chain;
-it is computed with a recursive common table expression whose rows carry the
-pages already visited, which stops link loops.
+it is computed by doubling the number of steps known from every page, so a walk
+of a thousand pages takes about ten rounds of joins.
 """
 
 from __future__ import annotations
 
-import uuid
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardlens.functions.crawl import (article_id_from_url, default_push_count, header_time, list_date,
@@ -74,44 +71,28 @@ def page_frontier(parsed_index: DataFrame, runs: DataFrame, nearest_year: bool =
                     resolve_url(F.col("page_url"), F.col("prev_href")).alias("prev_url"))
 
 
-@contextmanager
-def _recursion_limits(spark: SparkSession):
-    # Without limits: the list of visited pages ends every walk.
-    keys = {"spark.sql.cteRecursionLevelLimit": "-1", "spark.sql.cteRecursionRowLimit": "-1"}
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def pages_in_scope(frontier: DataFrame) -> DataFrame:
-    """Pages each crawl's walk visits, with their depth from the newest page."""
+    """Pages each crawl's walk visits, with their depth from the newest page.
+
+    Every round knows the pages of the first 2^k steps and where 2^k steps lead from any page, and so finds
+    those of the next 2^k steps in one join.  A round without new pages is the last, also when links loop.
+    """
     spark = frontier.sparkSession
-    view = f"frontier_{uuid.uuid4().hex[:12]}"
-    # Written first: every recursion level reads it, and must not re-parse the pages.
-    links = stage(spark, frontier.select("crawl_id", "page_id", "page_seq", "page_url", "follow", "prev_url"),
-                  "frontier")
-    links.createOrReplaceTempView(view)
-    query = f"""
-WITH RECURSIVE walk (crawl_id, page_id, page_url, follow, prev_url, depth, seen) AS (
-  SELECT crawl_id, page_id, page_url, follow, prev_url, 0, array(page_id) FROM {view} WHERE page_seq = 0
-  UNION ALL
-  SELECT p.crawl_id, p.page_id, p.page_url, p.follow, p.prev_url, w.depth + 1, array_append(w.seen, p.page_id)
-  FROM walk w JOIN {view} p ON p.crawl_id = w.crawl_id AND p.page_url = w.prev_url
-  WHERE w.follow AND NOT array_contains(w.seen, p.page_id)
-)
-SELECT crawl_id, page_id, page_url, CAST(depth AS INT) AS depth FROM walk"""
-    with _recursion_limits(spark):
-        walked = stage(spark, spark.sql(query), "walk")
-    spark.catalog.dropTempView(view)
-    return walked
+    # Written first: both sides of the join read it, and must not parse the pages again.
+    pages = stage(spark, frontier.select("crawl_id", "page_id", "page_seq", "page_url", "follow", "prev_url"), "frontier")
+    previous = pages.select("crawl_id", F.col("page_url").alias("prev_url"), F.col("page_id").alias("to"))
+    leads = stage(spark, pages.where("follow").join(previous, ["crawl_id", "prev_url"]).select("page_id", "to"), "links")
+    walked = pages.where("page_seq = 0").select(F.col("page_id").alias("start"), "page_id", F.lit(0).alias("depth"))
+    steps, known = 1, walked.count()
+    while True:
+        further = walked.join(leads, "page_id").select("start", F.col("to").alias("page_id"), F.col("depth") + steps)
+        walked = stage(spark, walked.union(further).groupBy("start", "page_id").agg(F.min("depth").alias("depth")), "walk")
+        found = walked.count()
+        if found == known:
+            return walked.join(pages, "page_id").select("crawl_id", "page_id", "page_url", "depth")
+        twice = leads.select(F.col("page_id").alias("to"), F.col("to").alias("end"))
+        leads = stage(spark, leads.join(twice, "to").select("page_id", F.col("end").alias("to")), "links")
+        steps, known = 2 * steps, found
 
 
 def resolved_rows(linked: DataFrame) -> DataFrame:

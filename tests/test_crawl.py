@@ -13,6 +13,7 @@ from boardlens.operators.extract import article_page_fields, comment_counts, ind
     parse_index_pages
 from boardlens.plans import crawl
 from boardlens.schemas import BOARD_PAGES, CRAWL_RUNS
+from boardlens.sources.store import stage
 from tests.oracle import assert_matches
 
 # Board pages made up for the test.
@@ -117,6 +118,21 @@ def test_header_time_matches_strptime(spark):
     assert got == [py(t) for t in texts]
 
 
+def test_long_walks_and_loops_take_few_rounds(spark, monkeypatch):
+    """Chains of pages made up for the test: one of 1000, one that loops back, one that stops early, one unlinked."""
+    rows = [(1, i, i, f"p{i}", True, f"p{i + 1}") for i in range(1000)]
+    rows += [(2, 2000 + i, i, f"p{i}", True, f"p{i + 1 if i < 6 else 3}") for i in range(7)]
+    rows += [(3, 3000 + i, i, f"p{i}", i != 2, f"p{i + 1}") for i in range(5)]
+    rows += [(4, 4000, 0, "p0", True, "elsewhere"), (4, 4001, 1, "p1", True, None), (5, 5000, 1, "p0", True, "p1")]
+    frontier = spark.createDataFrame(rows, "crawl_id long, page_id long, page_seq int, page_url string, follow boolean, prev_url string")
+    rounds = []
+    monkeypatch.setattr(ops, "stage", lambda spark, df, name: rounds.append(name) or stage(spark, df, name))
+    got = {(r.crawl_id, r.page_id, r.depth) for r in ops.pages_in_scope(frontier).collect()}
+    assert got == {(1, i, i) for i in range(1000)} | {(2, 2000 + i, i) for i in range(7)} | {
+        (3, 3000 + i, i) for i in range(3)} | {(4, 4000, 0)}
+    assert rounds.count("walk") <= 11
+
+
 def test_parsers_survive_malformed_pages(spark):
     raw = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
     pages = raw.select("page_id", F.lit(1).cast("long").alias("crawl_id"), "url",
