@@ -1,19 +1,15 @@
-"""A quality classifier: how well does trusted text predict a document, by its characters and by its words?
-
-Characters: an interpolated modified Kneser-Ney model of character trigrams.  They are
-folded to 64 symbols, so its log probabilities are a table of one megabyte that each
-task looks up.  It finds odd spelling, and text that repeats itself and is predicted
-far too well.
-
-Words: how often trusted text has each word and each pair of neighbouring words.  This
-table grows with the trusted text.  It is shared out by n-gram and joined with the
-n-grams of the documents, which are added up for each text first.  It finds wrong words
-and wrong word order in any script.  A trusted text is judged by the others alone, or
-it would seem more familiar than new text of the same kind.
-
-What is unusual follows from the trusted texts of a language, each distinct text
-counted once, so that no number of copies moves the limits.  They are taken for each
-length class, since short texts scatter more.
+"""A quality classifier: how well does a model of trusted text predict a document?
+
+The model is an interpolated modified Kneser-Ney model of words and pairs of words.
+It is trained on half of the trusted texts.  The other half, which it has not seen,
+shows how surprising good text of each language and length is; documents that surprise
+it far more are rejected.
+
+Kneser-Ney probabilities add up from parts: each word and each pair that the model
+knows shifts the log probability of a text by a fixed weight.  So a document's score is
+a join of its words and pairs with the table of weights.  Both sides are dealt out by
+n-gram in shards and travel as packed arrays, and a task looks up one shard at a time;
+the table may grow with the trusted text.
 """
 
 from __future__ import annotations
@@ -24,161 +20,173 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from boardlens.llm.steps import written
 from boardlens.llm.words import in_pieces, window_digests, word_digests
 from boardlens.sources.tables import table_path
 
-SYMBOLS = 64
-ORDER = 3
-FENCE = 4.0  # interquartile ranges beyond the quartiles that are still usual
-LEAST_RANGE = 0.05  # an interquartile range counts as this at least
+LEAST_PAIRS = 2  # pairs seen less often get their probability from their words
+FENCE = 3.0  # interquartile ranges above the upper quartile that are still usual
+LEAST_RANGE = 0.1  # an interquartile range counts as this at least
 LEAST_TEXTS = 30  # smaller length classes join a neighbouring one
 LENGTHS = 32  # length classes, by powers of two
-SLICES = 8  # the texts' n-grams take several times the room of the texts, so they are joined in so many steps
+SLICES = 8  # packed n-grams take several times the room of the texts, so they are looked up in so many steps
+SHARD_WEIGHTS = 100_000
+BLOCK_TEXTS = 500
+BOUNDARY = np.uint64(1)  # stands before and after each text
 UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
-def fold(codes: np.ndarray) -> np.ndarray:
-    """Code points as symbols: letters for themselves, digits and rare marks by class, the rest dealt over six."""
-    table = np.full(128, 57, np.int64)
-    table[[10, 32, ord("."), ord(",")]] = 0, 1, 2, 3
-    table[48:58] = 4
-    table[65:91] = np.arange(5, 31)
-    table[97:123] = np.arange(31, 57)
-    return np.where(codes < 128, table[np.minimum(codes, 127)], 58 + codes % 6)
-
-
-def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each character, two line ends before the text, and each text's number of characters."""
-    pad = "\n" * (ORDER - 1)
-    joined = "".join(pad + text for text in texts).encode("utf-32-le", "surrogatepass")
-    symbols = fold(np.frombuffer(joined, "<u4").astype(np.int64))
-    lengths = np.array([len(text) for text in texts], np.int64)
-    grams = symbols.copy()
-    grams[1:] += SYMBOLS * symbols[:-1]
-    grams[2:] += SYMBOLS ** 2 * symbols[:-2]
-    inside = np.ones(len(grams), bool)
-    starts = np.cumsum([0, *(lengths[:-1] + len(pad))]) if len(texts) else np.zeros(0, np.int64)
-    for shift in range(len(pad)):
-        inside[starts + shift] = False
-    return grams[inside], lengths
-
-
-def count_trigrams(trusted: DataFrame, text: str) -> DataFrame:
-    """``gram`` and ``n`` over all of the trusted texts; each task sends one row for each of its trigrams."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                counts += np.bincount(trigrams(batch["text"].iloc[at:at + 500].to_list())[0], minlength=len(counts))
-        grams = np.flatnonzero(counts)
-        yield pd.DataFrame({"gram": grams, "n": counts[grams]})
+def words_of(text: str) -> np.ndarray:
+    """Digests of a text's words between boundaries; characters of scripts without blanks are words of their own."""
+    words = word_digests(text if text.isascii() else UNSPACED.sub(r" \1 ", text))
+    return np.concatenate([[BOUNDARY], words, [BOUNDARY]])
 
-    texts = trusted.select(F.col(text).alias("text")).where("text is not null")
-    return texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``first``, ``second`` and ``n``: how often the texts have each pair of neighbouring words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_pieces(batch.column(0).to_pylist(), 20 * BLOCK_TEXTS):
+                words = [words_of(text) for text in part]
+                pairs = np.concatenate([np.stack([w[:-1], w[1:]], 1) for w in words])
+                digests = np.concatenate([window_digests(w, 2) for w in words])
+                _, at, n = np.unique(digests, return_index=True, return_counts=True)
+                first, second = (np.ascontiguousarray(pairs[at, i]).view(np.int64) for i in (0, 1))
+                yield pa.record_batch({"first": first, "second": second, "n": n})
 
-def discounts(counts: DataFrame) -> DataFrame:
-    """Chen and Goodman's discounts ``d1``, ``d2`` and ``d3``, from how many n-grams occur 1 to 4 times."""
-    seen = counts.agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)))
-    y = F.expr("coalesce(try_divide(n1, n1 + 2 * n2), 0.5)")
+    return texts.select("text").mapInArrow(count, "first long, second long, n long").groupBy("first", "second").agg(
+        F.sum("n").alias("n"))
 
-    def discount(i: int) -> Column:
-        value = i - (i + 1) * y * F.expr(f"try_divide(n{i + 1}, n{i})")
-        return F.greatest(F.lit(0.1), F.least(F.coalesce(value, F.lit(i * 0.75)), F.lit(i * 0.95))).alias(f"d{i}")
 
-    return seen.select(*map(discount, (1, 2, 3)))
+def discounted(counts: DataFrame, n: str) -> Column:
+    """n less Chen and Goodman's discount, which follows from how many counts are 1 to 4."""
+    seen = counts.agg(*(F.count_if(F.col(n) == i) for i in range(1, 5))).first()
+    y = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] else 0.5
+    cuts = [min(max(i - (i + 1) * y * seen[i] / seen[i - 1], 0.1), 0.95 * i) if seen[i - 1] else 0.75 * i for i in (1, 2, 3)]
+    return F.col(n) - F.when(F.col(n) == 1, cuts[0]).when(F.col(n) == 2, cuts[1]).otherwise(cuts[2])
 
 
-def log_probabilities(counts: DataFrame) -> DataFrame:
-    """``gram`` and ``logp`` for every possible trigram.
+def train(texts: DataFrame) -> tuple[DataFrame, float]:
+    """The weights of known words and pairs, and the log probability of an unknown word.
 
-    The highest order uses counts, the lower ones the number of different symbols that an n-gram follows.
+    A text's log probability is that of as many unknown words, plus the weight of each of its words (``second``
+    is null) and pairs.  A word's weight holds its own log probability and that of leaving its known pairs.
     """
-    orders = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = (F.col("gram") % SYMBOLS ** order).alias("gram")
-        orders.append(orders[-1].groupBy(shorter).agg(F.count(F.lit(1)).alias("n")))
-    table = counts.sparkSession.range(SYMBOLS ** ORDER).select(F.col("id").alias("gram"), F.lit(1 / SYMBOLS).alias("p"))
-    for order, seen in enumerate(reversed(orders), start=1):
-        d = discounts(seen).first()
-        cut = F.when(F.col("n") == 1, d.d1).when(F.col("n") == 2, d.d2).otherwise(d.d3)
-        context = F.floor(F.col("own") / SYMBOLS).alias("context")
-        seen = seen.select(F.col("gram").alias("own"), "n", cut.alias("cut"))
-        contexts = seen.groupBy(context).agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
-        p = (F.coalesce(F.col("n") - F.col("cut"), F.lit(0)) + F.col("freed") * F.col("p")) / F.col("total")
-        table = (table.withColumn("own", F.col("gram") % SYMBOLS ** order).join(seen, "own", "left")
-                 .withColumn("context", context).join(contexts, "context", "left")
-                 .select("gram", F.when(F.col("total").isNull(), F.col("p")).otherwise(p).alias("p")))
-    return table.select("gram", F.log("p").alias("logp"))
-
-
-def train(trusted: DataFrame, text: str = "text") -> np.ndarray:
-    """The log probability of every trigram's last symbol after the two before it."""
-    rows = log_probabilities(written(count_trigrams(trusted, text), "trigrams")).toArrow()
-    model = np.zeros(SYMBOLS ** ORDER, np.float32)
-    model[rows["gram"].to_numpy()] = rows["logp"].to_numpy()
-    return model
-
-
-def perplexity(spark: SparkSession, model: np.ndarray, text: Column) -> Column:
-    """How many symbols the model wavers between at each character; null for an empty or null text."""
-    table = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            out: list[float | None] = [None] * len(texts)
-            full = [i for i, value in enumerate(texts) if value]
-            for at in range(0, len(full), 500):
-                grams, lengths = trigrams([texts.iat[i] for i in full[at:at + 500]])
-                sums = np.add.reduceat(table.value[grams].astype(float), np.cumsum(lengths) - lengths)
-                for i, value in zip(full[at:at + 500], np.exp(-sums / lengths)):
-                    out[i] = value
-            yield pd.Series(out, dtype=object)
-
-    return score(text)
-
-
-def word_grams(texts: DataFrame) -> DataFrame:
-    """``id``, ``gram`` and ``n``: how often each text has each word and each pair of neighbouring words.
-
-    Characters of scripts that put no blanks between words count as a word each.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pairs = written(count_pairs(texts), "pairs")
+    kept, left = F.col("n") >= LEAST_PAIRS, discounted(pairs, "n")
+    contexts = pairs.groupBy("first").agg(
+        F.sum("n").alias("total"), F.sum(F.when(kept, left).otherwise(0)).alias("held"))
+    # A word's own probability follows from the number of different words it comes after.
+    words = written(pairs.groupBy("second").agg(F.count(F.lit(1)).alias("after")), "words")
+    own = discounted(words, "after")
+    sums = words.agg(F.sum("after").alias("after"), F.sum(own).alias("held"), F.count(F.lit(1)).alias("words")).first()
+    unknown = (sums.after - sums.held) / sums.after / (sums.words + 1)
+    words = written(words.join(contexts, F.col("first") == F.col("second")).select(
+        F.col("second").alias("word"), (own / sums.after + unknown).alias("p"), "total",
+        (1 - F.col("held") / F.col("total")).alias("back")), "words")
+    before, after = (words.select(*(F.col(c).alias(f"{c}_{side}") for c in words.columns)) for side in ("a", "b"))
+    usual = F.col("back_a") * F.col("p_b")
+    known = pairs.select("first", "second", "n", left.alias("left")).where(kept).join(
+        before, F.col("first") == F.col("word_a")).join(after, F.col("second") == F.col("word_b")).select(
+        "first", "second", F.log((F.col("left") / F.col("total_a") + usual) / usual).alias("weight"))
+    single = words.select(F.col("word").alias("first"), F.lit(None).cast("long").alias("second"),
+                          F.log(F.col("p") * F.col("back") / unknown).alias("weight"))
+    return written(single.unionByName(known), "weights"), float(np.log(unknown))
+
+
+PACKED = "shard int, block long, grams binary, weights binary, texts binary, sizes binary, keys binary"
+
+
+def in_shards(grams: np.ndarray, shards: int, **more: np.ndarray) -> Iterator[dict]:
+    """Split arrays by the shard of their n-gram."""
+    shard = (grams >> np.uint64(40)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards), side="right")
+    for number, part in enumerate(np.split(order, ends[:-1])):
+        yield {"shard": number, "grams": grams[part].tobytes(), **{name: a[part].tobytes() for name, a in more.items()}}
+
+
+def packed(rows: list[dict]) -> pa.RecordBatch:
+    kinds = {"shard": pa.int32(), "block": pa.int64()}
+    names = [field.split()[0] for field in PACKED.split(", ")]
+    return pa.RecordBatch.from_pylist(rows, pa.schema([(name, kinds.get(name, pa.binary())) for name in names]))
+
+
+def pack_weights(weights: DataFrame, shards: int) -> DataFrame:
+    """Weights by shard; ``block`` -1 puts them before the texts."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in in_pieces(batch.drop_duplicates("id"), 500):
-                ids, grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for id_, text in zip(part["id"], part["text"]):
-                    words = word_digests(text if text.isascii() else UNSPACED.sub(r" \1 ", text))
-                    gram, n = np.unique(np.concatenate([words, window_digests(words, 2)]), return_counts=True)
-                    ids.append(np.full(len(gram), id_))
-                    grams.append(gram)
-                    counts.append(n)
-                yield pd.DataFrame({"id": np.concatenate(ids), "gram": np.concatenate(grams).view(np.int64),
-                                    "n": np.concatenate(counts)})
-
-    return texts.select("id", "text").where("text is not null").mapInPandas(count, "id long, gram long, n int")
+            first, second = (batch.column(i).fill_null(0).to_numpy(False).view(np.uint64) for i in (0, 1))
+            single = batch.column(1).is_null().to_numpy(False)
+            pairs = window_digests(np.stack([first, second], 1).ravel(), 2)[::2] if len(first) else first
+            rows = in_shards(np.where(single, first, pairs), shards, weights=batch.column(2).to_numpy().astype(np.float32))
+            yield packed([{**row, "block": -1} for row in rows])
 
+    return weights.select("first", "second", "weight").mapInArrow(pack, PACKED)
 
-def familiarity(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Per text ``id`` the mean logarithm of 1 + how often the trusted texts have its n-grams, as ``familiar``.
-
-    ``familiar_to_others`` leaves the text's own n-grams out of the count, for texts that are trusted themselves.
-    """
-    known = written(word_grams(trusted).groupBy("gram").agg(F.sum("n").alias("known")), "word-grams")
-
-    def mean(times: Column) -> Column:
-        return F.sum(F.col("n") * F.log1p(F.coalesce(times, F.lit(0)))) / F.sum("n")
 
-    slices = [texts.where(F.pmod("id", F.lit(SLICES)) == i) for i in range(SLICES)]
-    return reduce(DataFrame.unionByName, [
-        written(word_grams(part).join(known, "gram", "left").groupBy("id").agg(
-            mean(F.col("known")).alias("familiar"),
-            mean(F.greatest(F.col("known") - F.col("n"), F.lit(0))).alias("familiar_to_others")), "familiarity")
-        for part in slices])
+def pack_texts(texts: DataFrame, shards: int) -> DataFrame:
+    """Words and pairs of the texts by shard; ``texts`` says which text of the block each belongs to."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in in_pieces(batch.to_pylist(), BLOCK_TEXTS):
+                words = [words_of(row["text"]) for row in part]
+                grams = np.concatenate([np.concatenate([w[1:], window_digests(w, 2)]) for w in words])
+                sizes = np.array([len(w) - 1 for w in words], np.int64)
+                rows = list(in_shards(grams, shards, texts=np.repeat(np.arange(len(part), dtype=np.uint16), 2 * sizes)))
+                rows[0] |= {"sizes": sizes.tobytes(), "keys": b"".join(row["key"] for row in part)}
+                yield packed([{**row, "block": block} for row in rows])
+                block += 1
+
+    return texts.select("key", "text").mapInArrow(pack, PACKED)
+
+
+def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and shard the sum of each text's weights; a shard's weights come before its texts."""
+    shard, parts, grams, weights = None, [], None, None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["shard"] != shard:
+                shard, parts, grams = row["shard"], [], None
+            if row["block"] < 0:
+                parts.append((np.frombuffer(row["grams"], np.uint64), np.frombuffer(row["weights"], np.float32)))
+                continue
+            if grams is None:
+                grams, weights = (np.concatenate([part[i] for part in parts] or [np.zeros(0)]) for i in (0, 1))
+                order = np.argsort(grams)
+                grams, weights = np.append(grams[order], np.uint64(0)).astype(np.uint64), np.append(weights[order], 0)
+            asked = np.frombuffer(row["grams"], np.uint64)
+            at = np.searchsorted(grams[:-1], asked)
+            sums = np.bincount(np.frombuffer(row["texts"], np.uint16), np.where(grams[at] == asked, weights[at], 0))
+            yield packed([{**row, "grams": None, "texts": None, "weights": sums.tobytes()}])
+
+
+def score(texts: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:
+    """``key`` and ``surprise``, the mean negative log probability of a word, for each distinct key."""
+    shards = weights.count() // SHARD_WEIGHTS + 16
+    model = written(pack_weights(weights, shards), "packed-weights")
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shard").to_pylist()
+        sizes = np.frombuffer(rows[0]["sizes"], np.int64)
+        total = sizes * unknown
+        for row in rows:
+            sums = np.frombuffer(row["weights"], np.float64)
+            total[:len(sums)] += sums
+        return pa.table({"key": [rows[0]["keys"][i:i + 16] for i in range(0, 16 * len(sizes), 16)], "surprise": -total / sizes})
+
+    def part(number: int) -> DataFrame:
+        some = texts.where(F.pmod(F.hash("key"), F.lit(SLICES)) == number)
+        found = pack_texts(some, shards).unionByName(model).repartition(shards, "shard").sortWithinPartitions(
+            "shard", "block").mapInArrow(look_up, PACKED)
+        return written(found.groupBy("block").applyInArrow(add_up, "key binary, surprise double"), "surprises")
+
+    return reduce(DataFrame.unionByName, map(part, range(SLICES))).groupBy("key").agg(F.min("surprise").alias("surprise"))
 
 
 def joined_classes(texts: DataFrame) -> DataFrame:
@@ -197,58 +205,43 @@ def joined_classes(texts: DataFrame) -> DataFrame:
         join, "__lang string, size long, class long")
 
 
-def limits(texts: DataFrame) -> DataFrame:
-    """Per ``__lang`` and ``size`` the least and greatest usual ``surprise``, and the least usual ``familiar``.
-
-    They come from the trusted texts of the language, or from all its texts where too few are trusted.
-    """
-    enough = texts.groupBy("__lang").agg((F.count_if("trusted") >= LEAST_TEXTS).alias("enough"))
-    judges = texts.join(F.broadcast(enough), "__lang").where("trusted or not enough")
+def limits(judges: DataFrame) -> DataFrame:
+    """Per ``__lang`` and ``size`` the greatest usual ``surprise``, as ``most``."""
     classes = written(joined_classes(judges), "length-classes")
-
-    def quartiles(column: str) -> Column:
-        return F.percentile_approx(column, [0.25, 0.75], 1000).alias(column)
-
-    def room(column: str) -> Column:
-        return FENCE * F.greatest(F.col(column)[1] - F.col(column)[0], F.lit(LEAST_RANGE))
-
     found = judges.join(F.broadcast(classes), ["__lang", "size"]).groupBy("__lang", "class").agg(
-        quartiles("surprise"), quartiles("familiar"))
-    return classes.join(found, ["__lang", "class"]).select(
-        "__lang", "size", (F.col("surprise")[0] - room("surprise")).alias("low"),
-        (F.col("surprise")[1] + room("surprise")).alias("high"),
-        (F.col("familiar")[0] - room("familiar")).alias("least"))
+        F.percentile_approx("surprise", [0.25, 0.75], 1000).alias("q"))
+    room = FENCE * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_RANGE))
+    return classes.join(found, ["__lang", "class"]).select("__lang", "size", (F.col("q")[1] + room).alias("most"))
 
 
 def classify(docs: DataFrame, trusted: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
-    """Add ``perplexity``, ``familiarity`` and ``kept``, judged by the trusted texts; all rows and columns stay.
+    """Add ``perplexity``, by word, and ``kept``; all rows and columns stay, and columns of these names are replaced.
 
-    A text is rejected if the logarithm of its perplexity lies more than FENCE interquartile ranges
-    outside the quartiles of its language and length class, or its familiarity as far below them.  An empty
-    or null text has no perplexity and is kept.  A null language is a language of its own.  Without trusted
-    text all are kept.  Texts are told apart by 64-bit digests.
+    A text is rejected if the logarithm of its perplexity lies more than FENCE interquartile ranges above the upper
+    quartile of the trusted texts of its language and length that the model was not trained on.  Each distinct text
+    counts once, so copies move no limit.  Texts of a language without such trusted texts are kept, as there is
+    nothing to judge them by, and so are all texts if there is no trusted text at all.  An empty or null text has
+    no perplexity and is kept.  A null language is a language of its own.
     """
-    key, language = F.xxhash64(text), F.coalesce(lang, F.lit(""))
-    trusted = written(trusted.where(F.length(text) > 0).select(key.alias("id"), F.col(text).alias("text"))
-                      .dropDuplicates(["id"]), "trusted")
+    key = F.unhex(F.md5(text))
+    language = F.coalesce(lang, F.lit(""))
     size = F.least(F.floor(F.log2(F.length(text) + F.lit(1))), F.lit(LENGTHS - 1)).cast("long")
-    texts = docs.where(F.length(text) > 0)
-    scored = texts.select(key.alias("id"), language.alias("__lang"), size.alias("size"), perplexity(
-        docs.sparkSession, train(trusted), F.col(text)).alias("perplexity")).dropDuplicates(["id", "__lang"])
-    words = familiarity(texts.select(key.alias("id"), F.col(text).alias("text")), trusted)
-    scored = written(
-        scored.join(words, "id", "left").join(trusted.select("id", F.lit(True).alias("trusted")), "id", "left").select(
-            "id", "__lang", "size", "perplexity", F.log("perplexity").alias("surprise"),
-            F.coalesce("trusted", F.lit(False)).alias("trusted"),
-            F.when(F.col("trusted"), F.col("familiar_to_others")).otherwise(F.col("familiar")).alias("familiar")), "scores")
-    usual = F.expr("surprise between low and high and coalesce(familiar >= least, true)")
-    judged = scored.join(F.broadcast(limits(scored)), ["__lang", "size"], "left").select(  # languages times LENGTHS
-        F.col("id").alias("__id"), "__lang", "perplexity", F.col("familiar").alias("familiarity"), usual.alias("kept"))
-    if trusted.isEmpty():
-        judged = judged.withColumn("kept", F.lit(True))
-    return (docs.drop("perplexity", "familiarity", "kept").withColumns({"__id": key, "__lang": language})
-            .join(judged, ["__id", "__lang"], "left").withColumn("kept", F.coalesce("kept", F.lit(True)))
-            .drop("__id", "__lang"))
+    trusted = written(trusted.where(F.length(text) > 0).select(
+        key.alias("key"), F.col(text).alias("text"), language.alias("__lang"), size.alias("size")).dropDuplicates(["key"]), "trusted")
+    training = F.pmod(F.hash("key"), F.lit(2 * SLICES)) < SLICES
+    docs = docs.drop("perplexity", "kept")
+    if trusted.where(training).isEmpty():
+        return docs.withColumns({"perplexity": F.lit(None).cast("double"), "kept": F.lit(True)})
+    weights, unknown = train(trusted.where(training))
+    texts = docs.where(F.length(text) > 0).select(key.alias("key"), F.col(text).alias("text"))
+    scored = written(score(texts, weights, unknown), "scores")
+    usual = limits(trusted.where(~training).select("key", "__lang", "size").join(scored, "key"))
+    rows = docs.withColumns({"__key": key, "__lang": language, "__size": size})
+    found = scored.select(F.col("key").alias("__key"), "surprise")
+    usual = usual.select("__lang", F.col("size").alias("__size"), "most")  # languages times LENGTHS
+    return rows.join(found, "__key", "left").join(F.broadcast(usual), ["__lang", "__size"], "left").withColumns({
+        "perplexity": F.exp("surprise"), "kept": F.coalesce(F.col("surprise") <= F.col("most"), F.lit(True))}).drop(
+        "__key", "__lang", "__size", "surprise", "most")
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -261,8 +254,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's perplexity and familiarity, judged by the labelled good ones, and whether it is kept."""
+    """Every document's perplexity, judged by the labelled good ones, and whether it is kept."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return classify(docs, trusted_documents(docs, labels)).select(
-        "doc_id", "lang", "perplexity", "familiarity", "kept")
+    return classify(docs, trusted_documents(docs, labels)).select("doc_id", "lang", "perplexity", "kept")

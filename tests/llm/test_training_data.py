@@ -229,10 +229,6 @@ def test_language_model_finds_junk(spark, empty):
                                  "doc_id long, text string, lang string")
     got = {r.doc_id: r.kept for r in language_model.classify(docs, docs.where("doc_id < 100")).collect()}
     assert sorted(i for i, kept in got.items() if not kept) == list(range(200, 205)) and len(got) == 207
-    counts = language_model.count_trigrams(docs.where("doc_id < 100"), "text")
-    sums = language_model.log_probabilities(counts).groupBy(F.floor(F.col("gram") / 64)).agg(F.sum(F.exp("logp")).alias("p"))
-    low, high = sums.agg(F.min("p"), F.max("p")).first()
-    assert abs(low - 1) < 1e-6 and abs(high - 1) < 1e-6  # the symbols after any two share a probability of one
     assert language_model.classify(empty, empty).count() == 0
 
 
