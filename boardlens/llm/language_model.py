@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from boardlens.llm.steps import written
 from boardlens.llm.words import in_pieces, window_digests, word_digests
+from boardlens.session import scratch_path, short_lived_folders
 from boardlens.sources.tables import table_path
 
 LEAST_PAIRS = 2  # pairs seen less often get their probability from their words
@@ -76,6 +77,13 @@ def train(texts: DataFrame) -> tuple[DataFrame, float]:
     A text's log probability is that of as many unknown words, plus the weight of each of its words (``second``
     is null) and pairs.  A word's weight holds its own log probability and that of leaving its known pairs.
     """
+    path = scratch_path(texts.sparkSession, "weights")
+    with short_lived_folders(texts.sparkSession):
+        return train_into(texts, path)
+
+
+def train_into(texts: DataFrame, path: str) -> tuple[DataFrame, float]:
+    """Write the weights under path; all tables before them may go afterwards."""
     pairs = written(count_pairs(texts), "pairs")
     kept, left = F.col("n") >= LEAST_PAIRS, discounted(pairs, "n")
     contexts = pairs.groupBy("first").agg(
@@ -95,7 +103,7 @@ def train(texts: DataFrame) -> tuple[DataFrame, float]:
         "first", "second", F.log((F.col("left") / F.col("total_a") + usual) / usual).alias("weight"))
     single = words.select(F.col("word").alias("first"), F.lit(None).cast("long").alias("second"),
                           F.log(F.col("p") * F.col("back") / unknown).alias("weight"))
-    return written(single.unionByName(known), "weights"), float(np.log(unknown))
+    return written(single.unionByName(known), "weights", path), float(np.log(unknown))
 
 
 PACKED = "shard int, block long, grams binary, weights binary, texts binary, sizes binary, keys binary"
@@ -226,8 +234,11 @@ def classify(docs: DataFrame, trusted: DataFrame, lang: str = "lang", text: str
     key = F.unhex(F.md5(text))
     language = F.coalesce(lang, F.lit(""))
     size = F.least(F.floor(F.log2(F.length(text) + F.lit(1))), F.lit(LENGTHS - 1)).cast("long")
-    trusted = written(trusted.where(F.length(text) > 0).select(
-        key.alias("key"), F.col(text).alias("text"), language.alias("__lang"), size.alias("size")).dropDuplicates(["key"]), "trusted")
+    path = scratch_path(docs.sparkSession, "trusted")
+    with short_lived_folders(docs.sparkSession):  # in two steps, so that texts are shuffled once at a time
+        rows = written(trusted.where(F.length(text) > 0).select(
+            key.alias("key"), F.col(text).alias("text"), language.alias("__lang"), size.alias("size")), "trusted-rows")
+        trusted = written(rows.dropDuplicates(["key"]), "trusted", path)
     training = F.pmod(F.hash("key"), F.lit(2 * SLICES)) < SLICES
     docs = docs.drop("perplexity", "kept")
     if trusted.where(training).isEmpty():
