@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +51,34 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or base).rstrip("/")
 
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one run's intermediate table."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def short_lived_folders(spark: SparkSession):
+    """Scratch folders made within the block are removed at its end; nothing may read them later."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            remove_folder(spark, path)
 
 
 def scratch_database(spark: SparkSession, name: str = "boardlens") -> str:

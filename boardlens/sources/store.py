@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,36 +66,12 @@ def distinct_days(df: DataFrame) -> list[dt.date]:
     return sorted(r.day for r in df.where(F.col("day").isNotNull()).select("day").distinct().collect())
 
 
-_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller has written itself."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-@contextmanager
-def short_lived_stages(spark: SparkSession):
-    """Rows staged within the block are removed at its end, so a stream's micro-batches leave nothing behind."""
-    made: list[str] = []
-    token = _staged.set(made)
-    try:
-        yield
-    finally:
-        _staged.reset(token)
-        for path in made:
-            remove_folder(spark, path)
-
-
 def stage(spark: SparkSession, rows: DataFrame, name: str = "staged") -> DataFrame:
     """Write rows to a fresh folder under the shared directory and read them back, cutting lineage.
 
     Also pins a result computed from a table that is about to change.
     """
     path = scratch_path(spark, name)
-    if (made := _staged.get()) is not None:
-        made.append(path)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
