@@ -66,12 +66,13 @@ def count_posts(df: DataFrame) -> DataFrame:
 
 
 def keyword_kpis(df: DataFrame, keywords: list[str]) -> DataFrame:
-    """Headline figures per keyword: every post names the keywords its title matches, and these are counted."""
+    """Headline figures per keyword: every post names the keywords its title matches, and these are counted.
+
+    Each keyword is a pattern of its own in the plan, so that Java compiles it once and not for every title.
+    """
     watched = df.sparkSession.createDataFrame([(k,) for k in dict.fromkeys(keywords)], "keyword string")
-    title = F.col("title")
-    matching = F.filter(F.lit(keywords).cast("array<string>"), lambda k: (k == "") | F.coalesce(
-        F.rlike(title, F.concat(F.lit("(?iu)"), k)), F.lit(False)))
-    found = df.select("sentiment_label", F.explode(F.array_distinct(matching)).alias("keyword"))
+    matching = F.array_compact(F.array(*(F.when(F.lit(k == "") | title_matches(k), F.lit(k)) for k in dict.fromkeys(keywords))))
+    found = df.select("sentiment_label", F.explode(matching.cast("array<string>")).alias("keyword"))
     total, pos, neg = _kpi_exprs(F.lit(True))
     counts = found.groupBy("keyword").agg(total.alias("total"), pos.alias("positive"), neg.alias("negative"))
     return with_percentages(watched.join(counts, "keyword", "left").fillna(0, ["total", "positive", "negative"]))

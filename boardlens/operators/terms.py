@@ -36,16 +36,12 @@ def drop_stopwords(df: DataFrame, stop: DataFrame, col: str = "term") -> DataFra
 
 
 def remove_stopwords(rows: DataFrame, stop: DataFrame) -> DataFrame:
-    """Each row's tokens without stop words; order and repeats kept, null stays null."""
-    # Written once, so both branches below see the same row ids even if a task is recomputed.
-    keyed = stage(rows.sparkSession, rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
-    exploded = keyed.select("_row", F.posexplode("tokens").alias("_pos", "term"))
-    kept = drop_stopwords(exploded, stop).groupBy("_row").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "term"))), lambda x: x["term"]).alias("_kept"))
-    joined = keyed.join(kept, "_row", "left")
-    empty = F.array().cast("array<string>")
-    return joined.withColumn(
-        "tokens", F.when(F.col("tokens").isNotNull(), F.coalesce("_kept", empty))).drop("_row", "_kept")
+    """Each row's tokens without stop words; order and repeats kept, null stays null.
+
+    A stop list is written by hand and so is short; as a set within the filter it saves taking the rows apart.
+    """
+    words = [r.stop for r in stop.collect()]
+    return rows.withColumn("tokens", F.filter("tokens", lambda t: ~F.lower(t).isin(words)))
 
 
 def term_counts(rows: DataFrame, stop: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
