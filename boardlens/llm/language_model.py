@@ -35,6 +35,7 @@ LEAST_RANGE = 0.1  # an interquartile range counts as this at least
 LEAST_TEXTS = 30  # smaller length classes join a neighbouring one
 LENGTHS = 32  # length classes, by powers of two
 SLICES = 8  # packed n-grams take several times the room of the texts, so they are looked up in so many steps
+TRUSTED_STEPS = 2
 SHARD_WEIGHTS = 100_000
 BLOCK_TEXTS = 500
 BOUNDARY = np.uint64(1)  # stands before and after each text
@@ -234,12 +235,12 @@ def classify(docs: DataFrame, trusted: DataFrame, lang: str = "lang", text: str
     key = F.unhex(F.md5(text))
     language = F.coalesce(lang, F.lit(""))
     size = F.least(F.floor(F.log2(F.length(text) + F.lit(1))), F.lit(LENGTHS - 1)).cast("long")
-    path = scratch_path(docs.sparkSession, "trusted")
-    with short_lived_folders(docs.sparkSession):  # in two steps, so that texts are shuffled once at a time
-        rows = written(trusted.where(F.length(text) > 0).select(
-            key.alias("key"), F.col(text).alias("text"), language.alias("__lang"), size.alias("size")), "trusted-rows")
-        trusted = written(rows.dropDuplicates(["key"]), "trusted", path)
-    training = F.pmod(F.hash("key"), F.lit(2 * SLICES)) < SLICES
+    rows = trusted.where(F.length(text) > 0).select(
+        key.alias("key"), F.col(text).alias("text"), language.alias("__lang"), size.alias("size"))
+    # In steps, since choosing the trusted texts may shuffle all texts.
+    trusted = reduce(DataFrame.unionByName, [written(rows.where(
+        F.pmod(F.hash("key"), F.lit(TRUSTED_STEPS)) == i).dropDuplicates(["key"]), "trusted") for i in range(TRUSTED_STEPS)])
+    training = F.substring("key", 1, 1) < F.unhex(F.lit("80"))
     docs = docs.drop("perplexity", "kept")
     if trusted.where(training).isEmpty():
         return docs.withColumns({"perplexity": F.lit(None).cast("double"), "kept": F.lit(True)})
