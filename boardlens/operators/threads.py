@@ -18,21 +18,25 @@ from boardlens.sources.store import stage
 LEADING_RE = rf"^(?:[{WS}]*[Rr][Ee]:)+"
 
 
-def discussion_posts(posts: DataFrame) -> DataFrame:
-    """``topic``, ``article_id``, ``created_at``, ``label`` and ``is_reply``; a post stored on several days counts once."""
+def discussion_posts(posts: DataFrame, *more: str) -> DataFrame:
+    """``topic``, ``article_id``, ``created_at``, ``label``, ``is_reply`` and more columns of the posts.
+
+    A post stored on several days counts once.
+    """
     once = posts.where("title is not null and created_at is not null").groupBy("article_id").agg(
-        F.min_by(F.struct("title", "created_at", "sentiment_label"), F.struct("created_at", "day")).alias("p"))
+        F.min_by(F.struct("title", "created_at", "sentiment_label", *more), F.struct("created_at", "day")).alias("p"))
     title = F.col("p.title")
     return once.select(strip_ws(F.regexp_replace(title, LEADING_RE, "")).alias("topic"), "article_id", "p.created_at",
-                       F.col("p.sentiment_label").alias("label"), title.rlike(LEADING_RE).alias("is_reply"))
+                       F.col("p.sentiment_label").alias("label"), title.rlike(LEADING_RE).alias("is_reply"),
+                       *(F.col(f"p.{name}") for name in more))
 
 
-def threaded(posts: DataFrame) -> DataFrame:
-    """Add ``thread_no`` and ``before``, the label of the post just before in its topic (null struct for the first)."""
+def threaded(posts: DataFrame, carried: str = "label") -> DataFrame:
+    """Add ``thread_no`` and ``before``, with one column of the post just before in its topic (null struct for the first)."""
     order = ["topic", "created_at", "article_id"]
     dealt = stage(posts.sparkSession, posts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "place", F.monotonically_increasing_id()), "by-topic").withColumn("task", F.shiftright("place", 33))
-    own = F.struct("label")
+    own = F.struct(carried)
     opened = F.count_if(~F.col("is_reply"))
     here = Window.partitionBy("topic", "task").orderBy("place")
     rows = dealt.withColumns({"opened": opened.over(here), "near": F.lag(own).over(here)})
