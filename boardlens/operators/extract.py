@@ -2,9 +2,10 @@
 
 HTML has no native Spark reader (``xpath`` needs well-formed XML), so pages
 are parsed in ``mapInPandas`` with the standard library's lenient
-``html.parser``: entities are decoded, void elements never open, unclosed
-elements run to the end of the document, and a stray end tag closes the
-nearest open element of its name.  Each task parses its own pages; only the
+``html.parser``.  Elements open and close as in browsers: entities are decoded,
+void elements never open, others do even if written ``<span/>``, a block ends an
+open paragraph, unclosed elements run to the end of the document, and a stray
+end tag closes nothing that lies around the block it stands in.  Each task parses its own pages; only the
 few extracted fields come back to the JVM, and every later step (dates,
 links, joins, the walk) is native.
 """
@@ -21,6 +22,13 @@ from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
         "track", "wbr"}
+# HTML's blocks, which end an open paragraph.
+BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+          "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
+          "hr", "li", "listing", "main", "menu", "nav", "ol", "p", "plaintext", "pre", "search", "section", "summary",
+          "table", "ul", "xmp"}
+# Elements that no end tag inside them reaches beyond.
+SCOPES = {"applet", "caption", "html", "marquee", "object", "table", "td", "template", "th"}
 
 
 class Node:
@@ -90,21 +98,33 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
+    def close_nearest(self, tag: str, barriers: set[str]) -> bool:
+        """Close the innermost open element of this name, unless a barrier lies in it."""
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
+                del self.stack[i:]
+                return True
+            if self.stack[i].tag in barriers:
+                break
+        return False
+
     def handle_starttag(self, tag, attrs):
+        if tag in BLOCKS:
+            self.close_nearest("p", SCOPES | {"button"})
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if tag in ("body", "html"):  # what follows still belongs to the open elements
+            return
+        barriers = SCOPES if tag in BLOCKS | SCOPES else SCOPES | BLOCKS | {"body", "button"}
+        if not self.close_nearest(tag, barriers - {tag}) and tag == "p":
+            self.stack[-1].children.append(Node("p", {}, self.stack[-1]))
 
     def handle_data(self, data):
         children = self.stack[-1].children

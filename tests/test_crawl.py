@@ -199,3 +199,13 @@ def test_reactions_come_from_the_newest_page(spark, tmp_path):
     spark.createDataFrame(pages, BOARD_PAGES).write.parquet(str(tmp_path / "board_pages.parquet"))
     got = {tuple(r) for r in crawl.post_reactions(spark, str(tmp_path)).collect()}
     assert got == {(url, "M.1.A", 2, 2, 0, 0, 0), (url + "?x", "M.1.A?x", 7, 0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("inside, text", [
+    ("one<span/>two</span>three", "onethree"),  # the slash doesn't close a span
+    ("<div>in</span>side</div>out", "out"), ("one</span>two", "onetwo"),  # stray end tags
+    ("<div>a</p>b</div>c", "c"), ("<p>a<div>b</div>c", "c"), ("<p>a<p>b</p>c", "c"), ("one<br/>two", "onetwo"),
+    ("<table><tr><td>a</div>b</td></tr></table>c", "c")])
+def test_tags_open_and_close_as_in_browsers(inside, text):
+    page = f'<html><body><span><p><div id="main-content">{inside}</div>after</body></html>'
+    assert article_page_fields(page)[2] == text
