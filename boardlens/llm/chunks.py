@@ -69,7 +69,8 @@ def tokenizer_chunks(memory: dict, path: str) -> ChunkTable:
     """The chunk table of a ``tokenizers`` file whose tokens start at white space or leave it out.
 
     Its tokens must not hold a letter together with punctuation after it.
-    Strings of special tokens inside a text are ordinary text.
+    A special token's string inside a text becomes that token, and what lies around it is encoded
+    as texts of their own; this is what the tokenizers library does unless told otherwise.
     """
     if path not in memory:
         import os
@@ -77,7 +78,9 @@ def tokenizer_chunks(memory: dict, path: str) -> ChunkTable:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        marks = {*special, *map(str.lower, special)}
+        around = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})").split
 
         def ids(text: str) -> list[int]:
             return tokenizer.encode(text, add_special_tokens=False).ids
@@ -94,7 +97,10 @@ def tokenizer_chunks(memory: dict, path: str) -> ChunkTable:
                           + ("" if no_space else f"|[{WHITE_SPACE}]+")).findall
 
         def split(text: str) -> list[str]:
-            return find(text.lower() if no_case and text.isascii() else text)
+            plainer = text.lower() if no_case and text.isascii() else text
+            if not any(mark in plainer for mark in marks):
+                return find(plainer)
+            return [chunk for i, part in enumerate(around(text)) for chunk in ([part] if i % 2 else find(part))]
 
         def encode(chunks: list[str]) -> Iterable[list[int]]:
             is_plain = [bool(plain(c)) for c in chunks]

@@ -5,12 +5,9 @@ off full sequences; what is left of some dozens of documents is then shared out
 over a fixed number of windows by Karmarkar and Karp's differencing: every
 document starts as a partition of its own, and the two most unbalanced partitions
 are merged again and again, the fullest windows of one onto the emptiest of the
-other.  The sums end up almost equal.  If one still exceeds the capacity, the
-group is packed anew into one window more.
-
-Two long leftovers do not fit together, however they are merged.  So the longest
-documents of a group are cut into halves, quarters and so on, down to single ids,
-until they make up CUT_SHARE of its ids; the others stay whole.
+other.  The sums end up almost equal.  What little exceeds a window's capacity is
+cut off and put where there is room, so most documents stay whole.  If that would
+be more than MOST_CUT of the ids, the group is packed anew into one window more.
 """
 
 from __future__ import annotations
@@ -23,15 +20,15 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from boardlens.llm.chunks import tokenizer_chunks, worker_memory
 from boardlens.llm.words import in_pieces
 from boardlens.sources.tables import table_path
 
 GROUP_WINDOWS = 32
-SLACK = 16  # ids left free in each group, so that almost equal sums fit
-CUT_SHARE = 0.5
+SLACK = 128  # ids left free in each group, so that almost equal sums fit
+MOST_CUT = 0.05
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
@@ -52,22 +49,34 @@ def difference(sizes: list[int], windows: int) -> list[list[int]]:
     return heap[0][3] if heap else []
 
 
-def cut_longest(parts: list[tuple]) -> list[tuple]:
-    """Cut the longest parts into ever smaller pieces until CUT_SHARE of all ids are cut.
+def cut_excess(window: list[tuple], capacity: int) -> list[tuple]:
+    """Cut off the ends of a window's longest pieces until it fits, and return what was cut.
 
-    A part is (document, start, length).
+    A piece is (document, start, length).
     """
-    left = CUT_SHARE * sum(length for _, _, length in parts)
-    pieces = []
-    for doc, start, length in sorted(parts, key=lambda part: -part[2]):
-        if left > 0:
-            left -= length
-            while length > 1:
-                half = (length + 1) // 2
-                pieces.append((doc, start, half))
-                start, length = start + half, length - half
-        pieces.append((doc, start, length))
-    return pieces
+    excess = sum(length for _, _, length in window) - capacity
+    cut = []
+    while excess > 0:
+        doc, start, length = longest = max(window, key=lambda piece: piece[2])
+        window.remove(longest)
+        kept = max(0, length - excess)
+        if kept:
+            window.append((doc, start, kept))
+        cut.append((doc, start + kept, length - kept))
+        excess -= length - kept
+    return cut
+
+
+def fill_room(windows: list[list[tuple]], pieces: list[tuple], capacity: int) -> None:
+    """Put pieces where they fit whole and leave least room, or else in parts where there is most."""
+    room = [capacity - sum(length for _, _, length in window) for window in windows]
+    for doc, start, length in sorted(pieces, key=lambda piece: -piece[2]):
+        while length:
+            fitting = [i for i, free in enumerate(room) if free >= length]
+            i = min(fitting, key=room.__getitem__) if fitting else room.index(max(room))
+            put = min(length, room[i])
+            windows[i].append((doc, start, put))
+            start, length, room[i] = start + put, length - put, room[i] - put
 
 
 def pack(documents: Iterator[tuple[object, int]], capacity: int) -> Iterator[list[tuple]]:
@@ -80,11 +89,12 @@ def pack(documents: Iterator[tuple[object, int]], capacity: int) -> Iterator[lis
     held = 0
 
     def windows() -> list[list[tuple]]:
-        pieces = cut_longest(group)
         count = -(-held // capacity)
         while True:
-            shared = [[pieces[i] for i in window] for window in difference([p[2] for p in pieces], count)]
-            if all(sum(p[2] for p in window) <= capacity for window in shared):
+            shared = [[group[i] for i in window] for window in difference([p[2] for p in group], count)]
+            cut = [piece for window in shared for piece in cut_excess(window, capacity)]
+            if sum(length for _, _, length in cut) <= MOST_CUT * held:
+                fill_room(shared, cut, capacity)
                 return [window for window in shared if window]
             count += 1
 
@@ -115,7 +125,8 @@ def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """
     memory = worker_memory(df.sparkSession)
     longs = ("start", "length", "doc_tokens", "sequence_id", "offset")
-    schema = StructType([StructField("doc_id", df.schema[doc_id].dataType),
+    # ids travel as strings, since pandas would turn whole numbers beside a null into floats, which cannot hold long ones
+    schema = StructType([StructField("doc_id", StringType()),
                          *(StructField(name, LongType()) for name in longs), StructField("ids", BinaryType())])
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +152,8 @@ def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 rows = []
         yield pd.DataFrame(rows, columns=schema.names)
 
-    return df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(pack_partition, schema)
+    return df.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+        pack_partition, schema).withColumn("doc_id", F.col("doc_id").cast(df.schema[doc_id].dataType))
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from boardlens.llm.steps import few_rows
 from boardlens.sources.tables import table_path
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -70,9 +71,9 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     return df.drop("__words", "__lines", *(name for name in steps if name.startswith("__")))
 
 
-def order_rules(df: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
+def order_rules(df: DataFrame, text: str, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
     """The rules by rejections for each second of cost, highest first, as measured on sample_rows rows."""
-    sample = df.limit(sample_rows).persist()
+    sample = text_statistics(few_rows(df, sample_rows), text).persist()
     try:
         sample.count()
         gain = {}
@@ -97,7 +98,7 @@ def apply_rules(df: DataFrame, text: str = "text", rules: dict[str, str] | None
     counted = text_statistics(df, text)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     verdict = F.when(F.col("base_failed"), False)
-    for name in order_rules(counted, rejects):
+    for name in order_rules(df, text, rejects):
         verdict = verdict.when(rejects[name], False)
     return counted.withColumn("base_failed", failed).withColumn("kept", verdict.otherwise(True))
 

@@ -36,6 +36,14 @@ def some_rows(df: DataFrame, key: Column, size: int) -> DataFrame:
     return df.where(place <= int(share * (1 << 30)) + 1).orderBy(place, key).limit(size)
 
 
+def few_rows(df: DataFrame, size: int) -> DataFrame:
+    """size rows chosen by chance, or all if there are fewer.
+
+    About twice as many are chosen before any row moves or is worked on, however many partitions there are.
+    """
+    return df.sample(min(1.0, 2 * size / max(1, df.count())), seed=0).limit(size)
+
+
 def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Add ``position``, counted from 0 within each group in the given order, and ``members``, the group's rows.
 

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from boardlens.llm.chunks import tokenizer_chunks, worker_memory
+from boardlens.llm.steps import few_rows
 from boardlens.session import scratch_path
 from boardlens.sources.tables import table_path
 
@@ -43,7 +44,7 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, id_bytes: int, sample
             trained = b""
         yield pd.DataFrame({"trained": [trained]})
 
-    sample = docs.select("text").where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    sample = few_rows(docs.select("text").where("text is not null"), sample_documents)
     rows = sample.coalesce(1).mapInPandas(train, "trained binary").collect()
     return bytes(rows[0].trained) if rows else b""
 
@@ -91,7 +92,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 start += n_tokens
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(write, BLOCKS).write.parquet(f"{path}/blocks")
+    # as strings, since pandas would turn whole numbers beside a null into floats, which cannot hold long ids
+    ordered.select(F.col("doc_id").cast("string"), "text").mapInPandas(write, BLOCKS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(name, bytearray(trained))], "dictionary string, content binary").write.parquet(
         f"{path}/dictionary")
 
@@ -126,6 +128,7 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
                     "ids": [np.frombuffer(decompressor.decompress(b.frames[b.offsets[i]:b.offsets[i + 1]]),
                                           f"<u{b.id_bytes}").astype("<u4").tobytes() for i in wanted]})
 
+    blocks = blocks.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))  # exact beside nulls, as when written
     return blocks.join(F.broadcast(before), "part").mapInPandas(read, "doc_id long, start long, ids binary")
 
 

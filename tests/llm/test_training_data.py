@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from boardlens.llm import (boilerplate, language_model, near_duplicates, packing, quality_rules, repeated_passages,
+from boardlens.llm import (boilerplate, chunks, language_model, near_duplicates, packing, quality_rules, repeated_passages,
                            sentence_pieces, token_files, url_filter, vector_search)
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -109,7 +109,6 @@ def test_repeated_windows_match_a_count_of_all(docs, empty, rows):
 def ids_of(name, text, end):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -131,6 +130,42 @@ def test_packed_pieces_hold_every_id_once(docs, empty, rows):
     assert packing.pack_documents(empty, path, 1).count() == 0
 
 
+def test_packing_cuts_few_documents():
+    rng = random.Random(1)
+    lengths = [rng.randint(1, 3000) for _ in range(2000)]
+    windows = list(packing.pack(enumerate(lengths), 2048))
+    found = {}
+    for window in windows:
+        assert sum(length for _, _, length in window) <= 2048
+        for doc, start, length in window:
+            found.setdefault(doc, []).append((start, start + length))
+    for doc, length in enumerate(lengths):
+        ends = sorted(found[doc])
+        assert [0, *(end for _, end in ends)] == [*(start for start, _ in ends), length]
+    assert sum(lengths) > 0.99 * 2048 * len(windows)
+    assert sum(map(len, found.values())) < len(lengths) + 1.5 * len(windows)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_chunks_encode_as_whole_texts(name):
+    # made-up texts around the strings of special tokens
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|ENDOFTEXT|> A", "É  <|endoftext|>\n", "x<|startoftext|>Y's 12",
+             "<|endoftext|", " <|EndOfText|>.é", ""]
+    table = chunks.tokenizer_chunks({}, os.path.join(TOKENIZERS, name))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in table.ids([*texts, *texts])] == [
+        ids_of(name, text, 0)[:-1] for text in [*texts, *texts]]
+
+
+def test_long_ids_stay_exact_beside_a_null(spark, tmp_path):
+    long = 2 ** 60 + 1
+    df = spark.createDataFrame([(long, "one"), (None, "two")], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(df, os.path.join(TOKENIZERS, "word_bpe_49k.json"), 1)
+    assert {r.doc_id for r in pieces.collect()} == {long, None} and pieces.schema["doc_id"].dataType == df.schema["doc_id"].dataType
+    token_files.write_token_files(df, str(tmp_path / "a"), os.path.join(TOKENIZERS, "byte_bpe_50k.json"), 0)
+    assert {r.doc_id for r in token_files.read_token_files(spark, str(tmp_path / "a")).collect()} == {long, None}
+    assert token_files.read_token_files(spark, str(tmp_path / "a"), doc_id=long).count() == 1
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, tmp_path):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     token_files.write_token_files(docs, str(tmp_path / "a"), path, 0)
