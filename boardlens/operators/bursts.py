@@ -12,15 +12,18 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardlens.functions.text import is_all_digits
+from boardlens.operators.batches import in_parts
 from boardlens.operators.terms import drop_stopwords
 
-MATRIX_CELLS = 2_000_000
+MATRIX_CELLS = 200_000
 STRETCHES = "term string, first_day date, last_day date, posts bigint, weight double"
+FOUND = pa.schema([("term", pa.string()), ("first_day", pa.date32()), ("last_day", pa.date32()), ("posts", pa.int64()),
+                   ("weight", pa.float64())])
 
 
 def rising_states(calm: np.ndarray, rising: np.ndarray, turn: float) -> np.ndarray:
@@ -47,33 +50,32 @@ def rising_terms(posts: DataFrame, stop: DataFrame) -> DataFrame:
     the term in the stretch, and ``weight`` says how much better rising explains its days than calm.  Terms in half
     of all posts or more never rise.
     """
-    days = posts.groupBy("day").agg(F.count(F.lit(1)).alias("n")).orderBy("day").toPandas()  # a row for each calendar day
+    number = F.coalesce(F.unix_date("day"), F.lit(-(1 << 31)))  # posts without a day come first
+    days = posts.groupBy("day").agg(F.count(F.lit(1)).alias("n")).select("day", "n", number.alias("number")).orderBy(
+        "number").toPandas()  # a row for each calendar day
     total, turn = int(days["n"].sum()), math.log(max(1, len(days)))
-    place = {day: i for i, day in enumerate(days["day"])}
-    sizes = days["n"].to_numpy(float)
+    numbers, sizes = days["number"].to_numpy(), days["n"].to_numpy(float)
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            step = max(1, MATRIX_CELLS // len(place))
-            for part in (batch.iloc[i:i + step] for i in range(0, len(batch), step)):
-                counts = np.zeros((len(part), len(place)))
-                for row, daily in zip(counts, part["daily"]):
-                    for d in daily:
-                        row[place[d["day"]]] = d["r"]
-                share = part["n"].to_numpy(float)[:, None] / total
-                calm, rising = (-(counts * np.log(p) + (sizes - counts) * np.log1p(-p)) for p in (share, 2 * share))
-                states = rising_states(calm, rising, turn)
-                edges = np.diff(np.pad(states.astype(int), ((0, 0), (1, 1))), axis=1)
-                (term, first), (_, after) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-                out = [(part["term"].iat[t], days["day"].iat[a], days["day"].iat[b - 1], int(counts[t, a:b].sum()),
-                        float((calm - rising)[t, a:b].sum())) for t, a, b in zip(term, first, after)]
-                yield pd.DataFrame(out, columns=["term", "first_day", "last_day", "posts", "weight"])
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, max(1, MATRIX_CELLS // len(numbers))):
+            term, n, daily = (part.column(name) for name in ("term", "n", "daily"))
+            day, r = (column.to_numpy(zero_copy_only=False) for column in daily.flatten().flatten())
+            counts = np.zeros((len(part), len(numbers)))
+            counts[np.repeat(np.arange(len(part)), daily.value_lengths()), np.searchsorted(numbers, day)] = r
+            share = n.to_numpy()[:, None] / total
+            calm, rising = (-(counts * np.log(p) + (sizes - counts) * np.log1p(-p)) for p in (share, 2 * share))
+            states = rising_states(calm, rising, turn)
+            edges = np.diff(np.pad(states.astype(int), ((0, 0), (1, 1))), axis=1)
+            (place, first), (_, after) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+            found = [(term[t].as_py(), days["day"].iat[a], days["day"].iat[b - 1], int(counts[t, a:b].sum()),
+                      float((calm - rising)[t, a:b].sum())) for t, a, b in zip(place.tolist(), first, after)]
+            yield pa.RecordBatch.from_pylist([dict(zip(FOUND.names, row)) for row in found], FOUND)
 
     spoken = F.array_distinct(F.transform("tokens", lambda t: F.lower(t)))
     daily = posts.select("day", F.explode(spoken).alias("term")).where(~is_all_digits(F.col("term"))).groupBy(
         "term", "day").agg(F.count(F.lit(1)).alias("r"))
     terms = drop_stopwords(daily, stop).groupBy("term").agg(
-        F.sum("r").alias("n"), F.collect_list(F.struct("day", "r")).alias("daily"))
+        F.sum("r").alias("n"), F.collect_list(F.struct(number.alias("day"), "r")).alias("daily"))
     # A rising post gains log 2 at most, so terms in fewer posts cannot pay for the turn.
     able = (F.col("n") * 2 < total) & (F.col("n") * math.log(2) > turn - 1e-6)
-    return terms.where(able).mapInPandas(stretches, STRETCHES)
+    return terms.where(able).mapInArrow(stretches, STRETCHES)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from boardlens.operators import bursts
 from boardlens.operators.bursts import rising_states, rising_terms
 from boardlens.operators.search import search_posts
 
@@ -68,3 +69,15 @@ def test_search_matches_a_plain_ranking(spark):
     asked = spark.createDataFrame([(q,) for q in [*queries, "ETF"]], "query string")
     got = search_posts(df, asked).collect()
     assert {(*tuple(r)[:4], round(r.score, 9)) for r in got} == want and len(got) == len(want)
+
+
+def test_terms_are_worked_out_in_parts(spark, monkeypatch):
+    # Posts made up for the test: each term bursts on one of the days, and one post has no day.
+    posts = [(DAY + dt.timedelta(day), [f"t{i:02}"] * (i % 20 == day)) for day in range(20) for i in range(40) for _ in range(9)]
+    df = spark.createDataFrame([*posts, (None, ["t00"])], "day date, tokens array<string>")
+    stop = spark.createDataFrame([], "stop string")
+    whole = sorted(map(tuple, rising_terms(df, stop).collect()))
+    assert [row[:4] for row in whole] == [
+        (f"t{i:02}", None if i == 0 else DAY + dt.timedelta(i % 20), DAY + dt.timedelta(i % 20), 9 + (i == 0)) for i in range(40)]
+    monkeypatch.setattr(bursts, "MATRIX_CELLS", 3 * 21)
+    assert sorted(map(tuple, rising_terms(df, stop).collect())) == whole
