@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,22 @@ def test_model_path_isolates_failing_rows(spark):
     assert got == [("Positive", 0.9), ("ERROR", 0.0), ("NEUTRAL", 0.5), ("Positive", 0.9)]
 
 
+def test_model_scores_few_texts_at_once():
+    from boardlens.operators.sentiment import TEXTS_AT_ONCE, model_sentiment
+    sizes = []
+
+    def factory():
+        def score(texts):
+            sizes.append(len(texts))
+            return [("Positive", float(text)) for text in texts]
+        return score
+
+    n = 2 * TEXTS_AT_ONCE + 1
+    parts = [*model_sentiment(factory).func(iter([pd.Series(map(str, range(n)))]))]
+    assert sizes == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    assert pd.concat(parts)["sentiment_score"].tolist() == list(range(n))
+
+
 @pytest.fixture()
 def dash_rows(spark):
     # posts made up for the test
