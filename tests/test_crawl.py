@@ -4,13 +4,15 @@ import datetime as dt
 import os
 from urllib.parse import urljoin
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from boardlens.functions.crawl import article_id_from_url, header_time, list_date, resolve_url
 from boardlens.operators import crawl as ops
-from boardlens.operators.extract import article_page_fields, comment_counts, index_page_fields, parse_article_pages, \
-    parse_index_pages
+from boardlens.operators.batches import ROWS_AT_ONCE
+from boardlens.operators.extract import INDEX_FIELDS, article_page_fields, comment_counts, index_page_fields, \
+    parse_article_pages, parse_batches, parse_index_pages
 from boardlens.plans import crawl
 from boardlens.schemas import BOARD_PAGES, CRAWL_RUNS
 from boardlens.sources.store import stage
@@ -209,3 +211,21 @@ def test_reactions_come_from_the_newest_page(spark, tmp_path):
 def test_tags_open_and_close_as_in_browsers(inside, text):
     page = f'<html><body><span><p><div id="main-content">{inside}</div>after</body></html>'
     assert article_page_fields(page)[2] == text
+
+
+@pytest.mark.parametrize("parse, fields, html", [
+    (index_page_fields, INDEX_FIELDS, INDEX)])
+def test_few_parsed_pages_are_held_at_once(parse, fields, html):
+    read = []
+
+    def counted(page):
+        read.append(page)
+        return parse(page)
+
+    n = 2 * ROWS_AT_ONCE + 1
+    parts = parse_batches(iter([pa.RecordBatch.from_pydict({"page_id": range(n), "html": [html] * n})]), counted, fields)
+    first = next(parts)
+    assert first.num_rows == len(read) == ROWS_AT_ONCE
+    rows = [row for part in (first, *parts) for row in part.to_pylist()]
+    assert [row.pop("page_id") for row in rows] == list(range(n))
+    assert all(tuple(row.values()) == tuple(parse(html)) for row in rows)
