@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from boardlens.functions.crawl import article_id_from_url, header_time, list_date, resolve_url
 from boardlens.operators import crawl as ops
 from boardlens.operators.batches import ROWS_AT_ONCE
-from boardlens.operators.extract import ARTICLE_FIELDS, INDEX_FIELDS, article_page_fields, comment_counts, \
-    index_page_fields, parse_article_pages, parse_batches, parse_index_pages
+from boardlens.operators.extract import ARTICLE_FIELDS, COMMENT_FIELDS, INDEX_FIELDS, article_page_fields, \
+    comment_counts, index_page_fields, parse_article_pages, parse_batches, parse_index_pages
 from boardlens.plans import crawl
 from boardlens.schemas import BOARD_PAGES, CRAWL_RUNS
 from boardlens.sources.store import stage
@@ -214,7 +214,8 @@ def test_tags_open_and_close_as_in_browsers(inside, text):
 
 
 @pytest.mark.parametrize("parse, fields, html", [
-    (index_page_fields, INDEX_FIELDS, INDEX), (article_page_fields, ARTICLE_FIELDS, ARTICLE)])
+    (index_page_fields, INDEX_FIELDS, INDEX), (article_page_fields, ARTICLE_FIELDS, ARTICLE),
+    (comment_counts, COMMENT_FIELDS, ARTICLE)])
 def test_few_parsed_pages_are_held_at_once(parse, fields, html):
     read = []
 
