@@ -1,6 +1,7 @@
 """Collection steps on hand-written pages, brute-force checks of the native parsers, and the page scan."""
 
 import datetime as dt
+import gc
 import os
 from urllib.parse import urljoin
 
@@ -12,7 +13,7 @@ from boardlens.functions.crawl import article_id_from_url, header_time, list_dat
 from boardlens.operators import crawl as ops
 from boardlens.operators.batches import ROWS_AT_ONCE
 from boardlens.operators.extract import ARTICLE_FIELDS, COMMENT_FIELDS, INDEX_FIELDS, article_page_fields, \
-    comment_counts, index_page_fields, parse_article_pages, parse_batches, parse_index_pages
+    comment_counts, index_page_fields, parse_article_pages, parse_batches, parse_html, parse_index_pages
 from boardlens.plans import crawl
 from boardlens.schemas import BOARD_PAGES, CRAWL_RUNS
 from boardlens.sources.store import stage
@@ -230,3 +231,13 @@ def test_few_parsed_pages_are_held_at_once(parse, fields, html):
     rows = [row for part in (first, *parts) for row in part.to_pylist()]
     assert [row.pop("page_id") for row in rows] == list(range(n))
     assert all(tuple(row.values()) == tuple(parse(html)) for row in rows)
+
+
+def test_a_parsed_page_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        assert parse_html(ARTICLE).find("span") is not None
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
