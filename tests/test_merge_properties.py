@@ -50,6 +50,19 @@ def spark_merge(spark, stored, items):
                                     r.last_seq) for r in got}
 
 
+def merge_with_analysis(spark, stored, items):
+    """The merge that brings analyses along; A has one, and so has a post that neither side holds."""
+    known = spark.createDataFrame([(DAYS[0], "A", "clean"), (DAYS[0], "gone", "x")], "day date, article_id string, clean_content string")
+    got = ops.merge_with_analysis(spark.createDataFrame(stored, POST_STORE), to_items(spark, items), known).collect()
+    assert all((r.known and r.known.clean_content) == ("clean" if (r.day, r.article_id) == (DAYS[0], "A") else None) for r in got)
+    before = {(r[7], r[0]): (r[1], r[4]) for r in stored}
+    for r in got:
+        same = before.get((r.day, r.article_id)) == (r.title, r.push_count)
+        assert r.change == ("added" if (r.day, r.article_id) not in before else None if same else "updated")
+    return {(r.day, r.article_id): (r.article_id, r.title, r.author, r.push_count, r.content, r.day, r.first_seq,
+                                    r.last_seq) for r in got}
+
+
 item = st.fixed_dictionaries({
     "article_id": st.sampled_from(IDS), "day": st.sampled_from(DAYS), "title": st.sampled_from(TITLES),
     "author": st.sampled_from(["u1", "u2"]), "content": st.sampled_from(["c1", "c2", None]),
@@ -64,7 +77,7 @@ def test_merge_equals_literal_rule_and_is_replayable(spark, raw, seqs, stored_la
     items = [dict(i, seq=s) for i, s in zip(raw, seqs)]
     stored = [("A", "st", "sa", dt.datetime(2026, 6, 1, 9), "3", "u", "sc", DAYS[0], 4, stored_last)]
     merged = spark_merge(spark, stored, items)
-    assert merged == literal_merge(stored, items)
+    assert merged == literal_merge(stored, items) == merge_with_analysis(spark, stored, items)
     # replaying the same batch against the merged store changes nothing
     again_store = [(v[0], v[1], v[2], dt.datetime(2026, 6, 1, 9), v[3], "u", v[4], v[5], v[6], v[7])
                    for v in merged.values()]
